@@ -13,9 +13,9 @@ def cell_text(value: Column) -> Column:
 
 def _big_endian_signed(value: Column, width: int) -> Column:
     """A 4- or 8-byte big-endian signed integer as a long, via its hex spelling."""
-    unsigned = F.conv(F.hex(value), 16, 10).cast("decimal(20,0)")
-    limit = F.lit(2 ** (8 * width)).cast("decimal(20,0)")
-    half = F.lit(2 ** (8 * width - 1)).cast("decimal(20,0)")
+    unsigned = F.conv(F.hex(value), 16, 10).cast("decimal(21,0)")
+    limit = F.lit(str(2 ** (8 * width))).cast("decimal(21,0)")
+    half = F.lit(str(2 ** (8 * width - 1))).cast("decimal(21,0)")
     return F.when(unsigned >= half, unsigned - limit).otherwise(unsigned).cast("long")
 
 
