@@ -64,10 +64,12 @@ def collection(requests: DataFrame, name: str) -> DataFrame:
 
 
 def discovered_fields(docs: DataFrame) -> list[str]:
-    """Field names seen in any document, in order of first appearance.
+    """Field names seen in any document written, in order of first appearance.
 
-    This is schema discovery: it returns one name per distinct field, like the
-    sampling pass of a JSON reader, never document rows.
+    Like a document store's mapping, the schema holds every field ever
+    written to the collection. This is schema discovery: it returns one name
+    per distinct field, like the sampling pass of a JSON reader, never
+    document rows.
     """
     names = (
         docs.select("request_id", F.posexplode(F.map_keys("fields")).alias("pos", "field"))
@@ -117,7 +119,7 @@ def field_inventory(requests: DataFrame) -> DataFrame:
     """Per (collection, field): documents carrying it and the sorted JSON types of its values."""
     objects = with_fields(distinct_requests(requests)).where(F.col("is_object"))
     entries = objects.select(
-        "collection", "request_id", F.variant_explode(F.parse_json(F.col("body")))
+        "collection", "request_id", F.explode(F.from_json(F.col("body"), "map<string,variant>")).alias("key", "value")
     )
     return entries.groupBy("collection", F.col("key").alias("field")).agg(
         F.count_distinct("request_id").alias("docs"),
