@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # Default output file size: 128 MiB.
@@ -58,6 +59,15 @@ def written_by_stream(spark: SparkSession, root: str) -> bool:
         return False
 
 
+def read_partitioned(spark: SparkSession, root: str, partition_columns: list[str], fmt: str) -> DataFrame:
+    """Read a partitioned table keeping partition values as text (``hourid=08`` stays ``"08"``)."""
+    inferred = spark.read.format(fmt).load(root).schema
+    fields = [
+        T.StructField(f.name, T.StringType()) if f.name in partition_columns else f for f in inferred.fields
+    ]
+    return spark.read.format(fmt).schema(T.StructType(fields)).load(root)
+
+
 def compact_table(
     spark: SparkSession,
     source_root: str,
@@ -84,7 +94,7 @@ def compact_table(
         .where(F.col("bytes") > 0)
         .withColumn("target_files", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("long"))
     )
-    table = spark.read.format(fmt).load(src)
+    table = read_partitioned(spark, src, partition_columns, fmt)
     data_cols = [c for c in table.columns if c not in partition_columns]
     dir_expr = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in partition_columns])
     rows = table.withColumn("directory", dir_expr)
@@ -97,7 +107,7 @@ def compact_table(
     ).save(output_root)
 
     rows_before = rows.groupBy("directory").agg(F.count("*").alias("rows_before"))
-    after = spark.read.format(fmt).load(output_root).withColumn("directory", dir_expr)
+    after = read_partitioned(spark, output_root, partition_columns, fmt).withColumn("directory", dir_expr)
     rows_after = after.groupBy("directory").agg(F.count("*").alias("rows_after"))
     out_root = output_root.rstrip("/")
     files_after = (
