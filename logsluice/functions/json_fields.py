@@ -21,10 +21,8 @@ def body_fields(body: Column) -> Column:
 
 def is_json_object(body: Column) -> Column:
     """True when the body is non-null and parses as one JSON object."""
-    parsed = F.try_parse_json(body)
-    return F.coalesce(
-        parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)
-    )
+    # A JSON text that parses and starts with "{" is one object.
+    return F.coalesce(body.rlike(r"^\s*\{") & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
 def field_as_text(fields: Column, name: str) -> Column:

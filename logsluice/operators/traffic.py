@@ -194,20 +194,23 @@ def offset_gaps(distinct: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(distinct: DataFrame, threshold_seconds: float = 60.0, block: int = 1 << 16) -> DataFrame:
+def late_arrivals(messages: DataFrame, threshold_seconds: float = 60.0, block: int = 1 << 16) -> DataFrame:
     """Messages produced more than ``threshold_seconds`` before an earlier-offset message of their partition.
 
     prior_max, the greatest timestamp at a lower offset, is a running maximum
     computed in two levels: within blocks of ``block`` offsets (bounded window
-    partitions), and across blocks from one row per block.
+    partitions), and across blocks from one row per block. Repeated deliveries
+    need no shuffle of their own: copies carry the same offset and timestamp,
+    the running maximum only looks at strictly lower offsets, and block maxima
+    are insensitive to copies; only the (small) result is deduplicated.
     """
-    m = distinct.select(*PARTITION_KEY, "offset", "timestamp").withColumn(
+    m = messages.select(*PARTITION_KEY, "offset", "timestamp").withColumn(
         "_block", F.floor(F.col("offset") / F.lit(block))
     )
     per_block = m.groupBy(*PARTITION_KEY, "_block").agg(F.max("timestamp").alias("_bmax"))
     wb = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = per_block.select(*PARTITION_KEY, "_block", F.max("_bmax").over(wb).alias("_prior_blocks"))
-    wi = Window.partitionBy(*PARTITION_KEY, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    wi = Window.partitionBy(*PARTITION_KEY, "_block").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.col("_prior_in"), F.col("_prior_blocks"))
     delay = prior.cast("double") - F.col("timestamp").cast("double")
     return (
@@ -216,32 +219,31 @@ def late_arrivals(distinct: DataFrame, threshold_seconds: float = 60.0, block: i
         .withColumn("delay_seconds", delay)
         .where(F.col("delay_seconds") > threshold_seconds)
         .select(*PARTITION_KEY, "offset", "timestamp", "delay_seconds")
+        .distinct()
     )
 
 
 def partition_load(distinct: DataFrame) -> DataFrame:
     """Messages, topic share, keyed share and the hottest key per partition.
 
-    Keys are counted per (partition, key) with partial aggregation, so a key
-    holding a third of all rows is reduced per task before the shuffle.
+    One aggregate per (partition, key), null key included, feeds every
+    figure; it is partial-aggregated per task, so a key holding a third of all
+    rows is reduced before the shuffle. The per-partition roll-up is small.
     """
-    key_counts = distinct.where(F.col("key").isNotNull()).groupBy(*PARTITION_KEY, "key").agg(F.count("*").alias("_n"))
-    top = key_counts.groupBy(*PARTITION_KEY).agg(
-        F.min_by("key", F.struct((-F.col("_n")).alias("n"), F.col("key").alias("k"))).alias("top_key"),
-        F.max("_n").alias("_top_n"),
-    )
-    totals = distinct.groupBy(*PARTITION_KEY).agg(
-        F.count("*").alias("messages"), F.count("key").alias("_keyed")
+    per_key = distinct.groupBy(*PARTITION_KEY, "key").agg(F.count("*").alias("_n"))
+    keyed = F.col("key").isNotNull()
+    per_partition = per_key.groupBy(*PARTITION_KEY).agg(
+        F.sum("_n").alias("messages"),
+        F.sum(F.when(keyed, F.col("_n")).otherwise(0)).alias("_keyed"),
+        F.min_by("key", F.when(keyed, F.struct((-F.col("_n")).alias("n"), F.col("key").alias("k")))).alias("top_key"),
+        F.max(F.when(keyed, F.col("_n"))).alias("_top_n"),
     )
     topic_w = Window.partitionBy("topic")
-    return (
-        totals.join(top, PARTITION_KEY, "left")
-        .select(
-            *PARTITION_KEY,
-            "messages",
-            (F.col("messages") / F.sum("messages").over(topic_w)).alias("share"),
-            (F.col("_keyed") / F.col("messages")).alias("keyed_share"),
-            "top_key",
-            F.coalesce(F.col("_top_n") / F.col("messages"), F.lit(0.0)).alias("top_key_share"),
-        )
+    return per_partition.select(
+        *PARTITION_KEY,
+        "messages",
+        (F.col("messages") / F.sum("messages").over(topic_w)).alias("share"),
+        (F.col("_keyed") / F.col("messages")).alias("keyed_share"),
+        "top_key",
+        F.coalesce(F.col("_top_n") / F.col("messages"), F.lit(0.0)).alias("top_key_share"),
     )

@@ -14,19 +14,23 @@ MESSAGE_TABLES = [ACCESS_TABLE, WORD_TABLE, ORDER_TABLE]
 ACCESS_TOPICS = ["weblog", "weblog_edge"]
 
 
-def access_messages(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
-    """The access-log topics, one row per message."""
-    return read_messages(spark, root, [ACCESS_TABLE], distinct=distinct)
+def access_messages(
+    spark: SparkSession, root: str, distinct: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """The access-log topics, one row per message (only ``columns`` besides the key, when given)."""
+    return read_messages(spark, root, [ACCESS_TABLE], distinct=distinct, columns=columns)
 
 
-def all_messages(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+def all_messages(
+    spark: SparkSession, root: str, distinct: bool = True, columns: list[str] | None = None
+) -> DataFrame:
     """The three captured topics together."""
-    return read_messages(spark, root, MESSAGE_TABLES, distinct=distinct)
+    return read_messages(spark, root, MESSAGE_TABLES, distinct=distinct, columns=columns)
 
 
 def parsed_access(spark: SparkSession, root: str) -> DataFrame:
     """Every access-log message with ``valid`` and the seven fields."""
-    return parse_access_log(access_messages(spark, root))
+    return parse_access_log(access_messages(spark, root, columns=["timestamp", "value"]))
 
 
 def valid_lines(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
@@ -35,5 +39,5 @@ def valid_lines(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
     Only ``value`` and ``timestamp`` are read beyond the message key, and the
     line is split once.
     """
-    msgs = access_messages(spark, root).select("topic", "partition", "offset", "timestamp", "value")
+    msgs = access_messages(spark, root, columns=["timestamp", "value"])
     return valid_access_log(msgs, fields=fields, keep=["timestamp"])

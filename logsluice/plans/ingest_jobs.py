@@ -25,10 +25,10 @@ from logsluice.operators.access_log import (
 )
 from logsluice.operators.keyed import merge_cells, newest_per_key, read_batches, write_batch
 from logsluice.operators.pairs import strict_pairs, text_pairs
-from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS, ORDER_TABLE, access_messages
+from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS, ORDER_TABLE
 from logsluice.schemas import ACCESS_LOG_COLUMNS
 from logsluice.sources.streams import message_stream
-from logsluice.sources.tables import MESSAGE_KEY, read_table
+from logsluice.sources.tables import MESSAGE_KEY, read_messages, read_table
 from logsluice.streaming.runner import CommitLog, drain, drop_committed, positioned_ingest
 
 RELAY_GROUP = "relay-main"
@@ -38,6 +38,8 @@ ORDER_UPSERT_GROUP = "orders-upsert"
 ORDER_TX_GROUP = "orders-tx"
 ORDER_BATCH_GROUP = "orders-batch"
 COUNT_GROUP = "batch-counts"
+# Files written per dayid=/hourid= folder by one archive batch.
+ARCHIVE_FILES_PER_FOLDER = 4
 WIDE_CELLS = ["topic", "part", "offset", "ifParseNormal", "houseid", "gathertime", "srcip", "destip", "srcport", "desport", "url"]
 
 # Starts of a group: per partition of the newest bounds capture, the newest
@@ -218,7 +220,7 @@ def access_log_wide_ingest(spark: SparkSession, root: str, group: str = WIDE_GRO
 def access_log_payload_ingest(spark: SparkSession, root: str, group: str = WIDE_GROUP) -> DataFrame:
     """Write access-log lines into the wide table with payload cells only; read back with missing cells as '-1'."""
     path = f"{new_run_dir(spark, 'access_log_payload_ingest')}/wide_table"
-    msgs = access_messages(spark, root).where(F.col("topic") == "weblog")
+    msgs = read_messages(spark, root, [ACCESS_TABLE], topics=["weblog"], columns=["value"])
     write_batch(wide_rows(msgs, group, with_position=False).drop("_seq"), path, 0)
     return _wide_table(spark, path).fillna("-1", WIDE_CELLS).select("rowkey", *WIDE_CELLS)
 
@@ -286,7 +288,10 @@ def access_log_orc_archive(spark: SparkSession, root: str) -> DataFrame:
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
     stream = message_stream(spark, root, ACCESS_TABLE, ACCESS_TOPICS).dropDuplicates(MESSAGE_KEY)
-    writer = archive_rows(stream).writeStream.format("orc").partitionBy("dayid", "hourid").option("path", f"{run}/weblog_orc")
+    # A few writers per folder per batch: each task writes one file per folder it holds.
+    spread = F.pmod(F.col("offset"), F.lit(ARCHIVE_FILES_PER_FOLDER))
+    rows = archive_rows(stream).repartition("dayid", "hourid", spread)
+    writer = rows.writeStream.format("orc").partitionBy("dayid", "hourid").option("path", f"{run}/weblog_orc")
     drain(writer, f"{run}/checkpoint")
     archived = spark.read.schema(ARCHIVE_SCHEMA).orc(f"{run}/weblog_orc")
     return archived.select(*ENVELOPE_KEY, "dayid", "hourid", *ACCESS_LOG_COLUMNS)

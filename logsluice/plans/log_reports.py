@@ -102,7 +102,7 @@ FROM q
 
 def parse_failure_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of unparsable access-log lines per topic partition and hour."""
-    msgs = access_messages(spark, root).select("topic", "partition", "offset", "timestamp", "value")
+    msgs = access_messages(spark, root, columns=["timestamp", "value"])
     return traffic.parse_failures(with_parts(msgs)).select(
         "topic", "partition", "hour", "messages", "invalid", "invalid_share"
     )
@@ -152,7 +152,7 @@ def approx_url_heavy_hitters(spark: SparkSession, root: str, phi: float = 0.001)
 
 def message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile message size per topic."""
-    return traffic.size_quantiles(all_messages(spark, root).select("topic", "value"))
+    return traffic.size_quantiles(all_messages(spark, root, columns=["value"]))
 
 
 def house_traffic_anomaly(spark: SparkSession, root: str, z_threshold: float = 3.0) -> DataFrame:
@@ -166,7 +166,7 @@ def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     Returns both tables read back, one row per message.
     """
     run = new_run_dir(spark, "access_log_quarantine")
-    parsed = quarantine_reasons(access_messages(spark, root)).persist()
+    parsed = quarantine_reasons(access_messages(spark, root, columns=["value"])).persist()
     try:
         parsed.where(F.col("valid")).write.parquet(f"{run}/parsed")
         parsed.where(~F.col("valid")).write.parquet(f"{run}/quarantine")

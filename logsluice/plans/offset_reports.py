@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from logsluice.config import new_run_dir
 from logsluice.operators import offsets as off
-from logsluice.plans.common import ACCESS_TOPICS, access_messages
-from logsluice.sources.tables import read_table
+from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS
+from logsluice.sources.tables import read_messages, read_table
 
 UTC = dt.timezone.utc
 # Reference time of retention and snapshot jobs.
@@ -162,7 +162,7 @@ def stored_offset_resume_counts(
     plus one, or the start when nothing was read.
     """
     starts = off.group_positions(_offsets(spark, root), group, topics).withColumnRenamed("stored", "start")
-    msgs = access_messages(spark, root).where(F.col("topic").isin(topics)).select("topic", "partition", "offset")
+    msgs = read_messages(spark, root, [ACCESS_TABLE], topics=topics, columns=[])
     read = off.read_from(msgs, starts).groupBy("topic", "partition").agg(
         F.count("*").alias("messages"), (F.max("offset") + 1).alias("_next")
     )

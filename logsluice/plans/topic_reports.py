@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from logsluice.operators import offsets as off
 from logsluice.operators import traffic
-from logsluice.plans.common import ACCESS_TOPICS, access_messages, all_messages
-from logsluice.sources.tables import read_table
+from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS, all_messages
+from logsluice.sources.tables import read_messages, read_table
 
 UTC = dt.timezone.utc
 # Cut-off of the offsets-before-time report.
@@ -91,41 +91,41 @@ FROM topic_bounds b JOIN n ON b."topic" = n."topic" AND b.captured_at = n.captur
 
 def partition_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Oldest and next-to-write offset of every topic partition seen in the captured messages."""
-    msgs = all_messages(spark, root).select("topic", "partition", "offset")
+    msgs = all_messages(spark, root, columns=[])
     return off.bounds_from_messages(msgs)
 
 
 def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing offsets between the first and last captured message of each partition."""
-    return traffic.offset_gaps(all_messages(spark, root).select("topic", "partition", "offset"))
+    return traffic.offset_gaps(all_messages(spark, root, columns=[]))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered more than once per partition."""
-    return traffic.duplicate_deliveries(all_messages(spark, root, distinct=False).select("topic", "partition", "offset"))
+    return traffic.duplicate_deliveries(all_messages(spark, root, distinct=False, columns=[]))
 
 
 def late_arrival_report(spark: SparkSession, root: str, threshold_seconds: float = 60.0) -> DataFrame:
     """Messages produced well behind earlier-offset messages of the same partition."""
-    return traffic.late_arrivals(all_messages(spark, root), threshold_seconds)
+    return traffic.late_arrivals(all_messages(spark, root, distinct=False, columns=["timestamp"]), threshold_seconds)
 
 
 def partition_load(spark: SparkSession, root: str) -> DataFrame:
     """Spread of messages and keys over partitions: hot partitions and hot keys."""
-    return traffic.partition_load(all_messages(spark, root).select("topic", "partition", "offset", "key"))
+    return traffic.partition_load(all_messages(spark, root, columns=["key"]))
 
 
 def offsets_before_time(
     spark: SparkSession, root: str, before: dt.datetime = OFFSETS_BEFORE, n: int = 1
 ) -> DataFrame:
     """Per partition, the n newest offsets of messages produced before a time."""
-    msgs = access_messages(spark, root).where(F.col("topic").isin(ACCESS_TOPICS))
-    return off.offsets_before(msgs.select("topic", "partition", "offset", "timestamp"), before, n)
+    msgs = read_messages(spark, root, [ACCESS_TABLE], topics=ACCESS_TOPICS, columns=["timestamp"])
+    return off.offsets_before(msgs, before, n)
 
 
 def rate_limited_batch_counts(spark: SparkSession, root: str, cap: int = BATCH_OFFSET_CAP) -> DataFrame:
     """Messages per batch when the weblog backlog is drained at most ``cap`` offsets per partition per batch."""
-    msgs = access_messages(spark, root).where(F.col("topic") == "weblog").select("topic", "partition", "offset")
+    msgs = read_messages(spark, root, [ACCESS_TABLE], topics=["weblog"], columns=[])
     return off.rate_limited_batches(msgs, cap).groupBy("batch_id").agg(F.count("*").alias("messages"))
 
 

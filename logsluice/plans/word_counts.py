@@ -154,5 +154,5 @@ def watermarked_word_count(
 
 def top_words_per_hour(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten most frequent words of each hour (empty tokens dropped)."""
-    msgs = read_messages(spark, root, [WORD_TABLE]).select("topic", "partition", "offset", "timestamp", "value")
+    msgs = read_messages(spark, root, [WORD_TABLE], columns=["timestamp", "value"])
     return W.top_words_per_hour(W.words(msgs, keep_empty=False), k)

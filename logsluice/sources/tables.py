@@ -28,11 +28,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: repeated deliveries of a (topic, partition, offset) count once.
 
-    Copies of a message are identical rows, so keeping any one is exact. The
-    shuffle is on the message key, which spreads evenly whatever the skew of
-    houses, keys or partitions.
+    Copies of a message are identical rows, so a row-level ``distinct`` over
+    any projection that includes the message key is exact. It plans as a hash
+    aggregate on the row (no sort of the whole table), and the shuffle spreads
+    evenly whatever the skew of houses, keys or partitions. Project the needed
+    columns first: nothing can be pruned through a row-level distinct.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    missing = [c for c in MESSAGE_KEY if c not in messages.columns]
+    if missing:
+        raise ValueError(f"the message key columns {missing} must be kept to drop repeated deliveries")
+    return messages.distinct()
 
 
 def read_messages(
@@ -41,9 +46,15 @@ def read_messages(
     tables: Iterable[str],
     topics: Iterable[str] | None = None,
     distinct: bool = True,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Read captured message tables together, optionally only some topics, copies dropped."""
+    """Read captured message tables together, optionally only some topics and columns, copies dropped."""
+    cols = list(columns) if columns is not None else None
+    if cols is not None:
+        cols = [c for c in MESSAGE_KEY if c not in cols] + cols
     frames = [read_table(spark, root, t) for t in tables]
+    if cols is not None:
+        frames = [f.select(*cols) for f in frames]
     df = frames[0]
     for other in frames[1:]:
         df = df.unionByName(other)
