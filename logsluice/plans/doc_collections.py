@@ -59,6 +59,10 @@ DOC_SCAN_MAPS_SQL = f"""
 SELECT collection, id, json_transform(body, '"MAP(VARCHAR, VARCHAR)"') AS fields FROM ({NEWEST_DOCUMENTS_SQL})
 """
 
+DOC_COUNTS_SQL = f"""
+SELECT collection, count(*) AS documents FROM ({NEWEST_DOCUMENTS_SQL}) GROUP BY ALL
+"""
+
 DOC_SCAN_JSON_SQL = f"""
 SELECT id, body AS json FROM ({NEWEST_DOCUMENTS_SQL}) WHERE collection = 'airports'
 """

@@ -69,6 +69,10 @@ SELECT b."topic", b."partition", b.earliest, b.latest, c.stored,
 FROM b LEFT JOIN c ON b."topic" = c."topic" AND b."partition" = c."partition"
 """
 
+OFFSET_REPAIR_SKIPS_SQL = f"""
+SELECT "topic", "partition", greatest(start - coalesce(stored, start), 0) AS skipped FROM ({OFFSET_REPAIR_REPORT_SQL})
+"""
+
 SNAPSHOT_OFFSET_BOOTSTRAP_SQL = """
 WITH h AS (SELECT * FROM consumer_offsets WHERE group_id = 'relay-main' AND "topic" = 'weblog'
            AND batch_time <= TIMESTAMPTZ '2026-03-09 00:00:00+00'

@@ -39,6 +39,11 @@ WEB_STAT_PROJECTED_READ_SQL = "SELECT host, domain FROM web_stats WHERE host = '
 
 WEB_STAT_MAPS_READ_SQL = "SELECT MAP {'host': host, 'domain': domain} AS fields FROM web_stats"
 
+WEB_STAT_MAPS_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM web_stats) AS rows, host, domain
+FROM web_stats ORDER BY host NULLS FIRST, domain NULLS FIRST LIMIT 1
+"""
+
 
 def sql_table_scan(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     """Read a whole SQL table over JDBC (column pruning and filters reach the database)."""
