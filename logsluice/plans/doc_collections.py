@@ -134,8 +134,8 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_requests")
 
 
-def _request_stream(spark: SparkSession, root: str) -> DataFrame:
-    return table_stream(spark, root, "doc_requests", DOC_REQUESTS)
+def _request_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return table_stream(spark, root, "doc_requests", DOC_REQUESTS, max_files_per_trigger)
 
 
 # Reads -------------------------------------------------------------------------------------------
@@ -309,11 +309,11 @@ def _meta_rows(accepted: DataFrame) -> DataFrame:
 # Streaming writes --------------------------------------------------------------------------------
 
 
-def _stream_batches(spark: SparkSession, root: str, job: str, write) -> str:
+def _stream_batches(spark: SparkSession, root: str, job: str, write, max_files: int | None = None) -> str:
     """Run ``write(batch, batch_id, run)`` for every micro-batch of the request stream."""
     run = new_run_dir(spark, job)
     drain(
-        _request_stream(spark, root).writeStream.foreachBatch(lambda df, bid: write(df, bid, run)),
+        _request_stream(spark, root, max_files).writeStream.foreachBatch(lambda df, bid: write(df, bid, run)),
         f"{run}/checkpoint",
     )
     return run
@@ -332,7 +332,9 @@ def stream_doc_append(spark: SparkSession, root: str, name: str = "misc") -> Dat
     )
 
 
-def stream_doc_upsert(spark: SparkSession, root: str, name: str = "trips", field: str = "deptid") -> DataFrame:
+def stream_doc_upsert(
+    spark: SparkSession, root: str, name: str = "trips", field: str = "deptid", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Upsert trip documents by ``deptid`` for every micro-batch; the newest request wins across batches."""
 
     def write(batch: DataFrame, batch_id: int, run: str) -> None:
@@ -340,7 +342,7 @@ def stream_doc_upsert(spark: SparkSession, root: str, name: str = "trips", field
         write_batch(rejected.select("request_id", "reason"), f"{run}/rejected", batch_id)
         write_batch(accepted.select("id", "request_id", "written_at", "fields"), f"{run}/{name}", batch_id)
 
-    run = _stream_batches(spark, root, "stream_doc_upsert", write)
+    run = _stream_batches(spark, root, "stream_doc_upsert", write, max_files_per_trigger)
     return D.replace_documents(read_batches(spark, f"{run}/{name}"))
 
 
@@ -375,7 +377,13 @@ def stream_doc_route(spark: SparkSession, root: str, name: str = "media", field:
     return newest_per_key(written, ["request_id"], ["batch_id"]).select("request_id", "target", "title", "year")
 
 
-def stream_doc_meta(spark: SparkSession, root: str, name: str = "airports", as_of: dt.datetime = AS_OF) -> DataFrame:
+def stream_doc_meta(
+    spark: SparkSession,
+    root: str,
+    name: str = "airports",
+    as_of: dt.datetime = AS_OF,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Write airport documents with metadata for every micro-batch; read back the live set."""
 
     def write(batch: DataFrame, batch_id: int, run: str) -> None:
@@ -383,5 +391,5 @@ def stream_doc_meta(spark: SparkSession, root: str, name: str = "airports", as_o
         write_batch(rejected.select("request_id", "reason"), f"{run}/rejected", batch_id)
         write_batch(_meta_rows(accepted), f"{run}/{name}", batch_id)
 
-    run = _stream_batches(spark, root, "stream_doc_meta", write)
+    run = _stream_batches(spark, root, "stream_doc_meta", write, max_files_per_trigger)
     return D.live_versions(read_batches(spark, f"{run}/{name}"), as_of)

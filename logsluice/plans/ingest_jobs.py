@@ -173,12 +173,17 @@ def _starts(spark: SparkSession, root: str, group: str, topics: list[str]) -> Da
     )
 
 
-def _resumed_stream(spark: SparkSession, root: str, table: str, group: str, topics: list[str]) -> DataFrame:
+def _resumed_stream(
+    spark: SparkSession, root: str, table: str, group: str, topics: list[str], max_files: int | None = None
+) -> DataFrame:
     """The topics as a stream, starting each partition at the group's repaired start offset."""
-    return off.read_from(message_stream(spark, root, table, topics), _starts(spark, root, group, topics))
+    stream = message_stream(spark, root, table, topics, max_files_per_trigger=max_files)
+    return off.read_from(stream, _starts(spark, root, group, topics))
 
 
-def access_log_relay(spark: SparkSession, root: str, group: str = RELAY_GROUP) -> DataFrame:
+def access_log_relay(
+    spark: SparkSession, root: str, group: str = RELAY_GROUP, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Relay valid access-log lines as compact lines to an output topic, resuming from repaired offsets.
 
     The output topic is keyed by the replay-stable message id, so a consumer
@@ -191,7 +196,7 @@ def access_log_relay(spark: SparkSession, root: str, group: str = RELAY_GROUP) -
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(relay_lines(batch, group), f"{run}/relay_topic", batch_id)
 
-    stream = _resumed_stream(spark, root, ACCESS_TABLE, group, ACCESS_TOPICS)
+    stream = _resumed_stream(spark, root, ACCESS_TABLE, group, ACCESS_TOPICS, max_files_per_trigger)
     positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, publish)
     published = read_batches(spark, f"{run}/relay_topic")
     return newest_per_key(published, ["source_topic", "source_partition", "source_offset"], ["batch_id"]).select(
@@ -204,7 +209,9 @@ def _wide_table(spark: SparkSession, path: str) -> DataFrame:
     return merge_cells(read_batches(spark, path), ["rowkey"], "batch_id", WIDE_CELLS)
 
 
-def access_log_wide_ingest(spark: SparkSession, root: str, group: str = WIDE_GROUP) -> DataFrame:
+def access_log_wide_ingest(
+    spark: SparkSession, root: str, group: str = WIDE_GROUP, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Ingest access-log messages into the wide table keyed by message id; unparsable lines kept flagged."""
     run = new_run_dir(spark, "access_log_wide_ingest")
     commits = CommitLog(spark, f"{run}/commits")
@@ -212,7 +219,7 @@ def access_log_wide_ingest(spark: SparkSession, root: str, group: str = WIDE_GRO
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(wide_rows(batch, group).drop("_seq"), f"{run}/wide_table", batch_id)
 
-    stream = _resumed_stream(spark, root, ACCESS_TABLE, group, ["weblog"])
+    stream = _resumed_stream(spark, root, ACCESS_TABLE, group, ["weblog"], max_files_per_trigger)
     positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, upsert)
     return _wide_table(spark, f"{run}/wide_table").select("rowkey", *WIDE_CELLS)
 
@@ -297,7 +304,9 @@ def access_log_orc_archive(spark: SparkSession, root: str) -> DataFrame:
     return archived.select(*ENVELOPE_KEY, "dayid", "hourid", *ACCESS_LOG_COLUMNS)
 
 
-def order_pair_upsert(spark: SparkSession, root: str, group: str = ORDER_UPSERT_GROUP) -> DataFrame:
+def order_pair_upsert(
+    spark: SparkSession, root: str, group: str = ORDER_UPSERT_GROUP, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Upsert ``name,orderid`` messages into an orders table keyed by orderid; malformed ones quarantined.
 
     A later message (by timestamp, partition, offset) for an order id replaces
@@ -317,13 +326,15 @@ def order_pair_upsert(spark: SparkSession, root: str, group: str = ORDER_UPSERT_
         finally:
             pairs.unpersist()
 
-    stream = _resumed_stream(spark, root, ORDER_TABLE, group, ["orders"])
+    stream = _resumed_stream(spark, root, ORDER_TABLE, group, ["orders"], max_files_per_trigger)
     positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, upsert)
     orders = read_batches(spark, f"{run}/orders")
     return newest_per_key(orders, ["orderid"], ["timestamp", "partition", "offset"]).select("orderid", "name")
 
 
-def transactional_load(spark: SparkSession, root: str, group: str, topic: str = "orders") -> str:
+def transactional_load(
+    spark: SparkSession, root: str, group: str, topic: str = "orders", max_files_per_trigger: int | None = None
+) -> str:
     """Load strict ``name,id`` pairs with the partition offsets advanced in the same commit.
 
     Each micro-batch is written as one ledger batch holding its loaded rows,
@@ -364,7 +375,7 @@ def transactional_load(spark: SparkSession, root: str, group: str, topic: str =
 
     starts = stored.withColumnRenamed("stored", "_stored")
     stream = (
-        message_stream(spark, root, ORDER_TABLE, [topic])
+        message_stream(spark, root, ORDER_TABLE, [topic], max_files_per_trigger=max_files_per_trigger)
         .join(F.broadcast(starts), ["topic", "partition"], "left")
         .where(F.col("offset") >= F.coalesce(F.col("_stored"), F.lit(0)))
         .drop("_stored")
@@ -373,9 +384,11 @@ def transactional_load(spark: SparkSession, root: str, group: str, topic: str =
     return ledger
 
 
-def order_pair_transactional_load(spark: SparkSession, root: str, group: str = ORDER_TX_GROUP) -> DataFrame:
+def order_pair_transactional_load(
+    spark: SparkSession, root: str, group: str = ORDER_TX_GROUP, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Loaded pairs of a transactional load: rows and offsets committed together, exactly once."""
-    ledger = transactional_load(spark, root, group)
+    ledger = transactional_load(spark, root, group, max_files_per_trigger=max_files_per_trigger)
     return read_batches(spark, ledger).where(F.col("kind") == "row").select(*ENVELOPE_KEY, "name", "id")
 
 

@@ -63,11 +63,13 @@ FROM w GROUP BY ALL
 """
 
 
-def _word_stream(spark: SparkSession, root: str) -> DataFrame:
-    return message_stream(spark, root, WORD_TABLE)
+def _word_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return message_stream(spark, root, WORD_TABLE, max_files_per_trigger=max_files_per_trigger)
 
 
-def batch_word_count(spark: SparkSession, root: str, interval_seconds: int = BATCH_SECONDS) -> DataFrame:
+def batch_word_count(
+    spark: SparkSession, root: str, interval_seconds: int = BATCH_SECONDS, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Word counts of each two-second batch window of message time, read as a stream.
 
     Every micro-batch counts its own words per window and writes them as its
@@ -81,7 +83,8 @@ def batch_word_count(spark: SparkSession, root: str, interval_seconds: int = BAT
         counts = W.tumbling_counts(W.words(batch), interval_seconds)
         write_batch(counts, f"{run}/counts", batch_id)
 
-    positioned_ingest(spark, _word_stream(spark, root), WORD_GROUP, f"{run}/checkpoint", commits, write)
+    stream = _word_stream(spark, root, max_files_per_trigger)
+    positioned_ingest(spark, stream, WORD_GROUP, f"{run}/checkpoint", commits, write)
     return (
         read_batches(spark, f"{run}/counts")
         .groupBy("window_start", "window_end", "word")
@@ -89,7 +92,7 @@ def batch_word_count(spark: SparkSession, root: str, interval_seconds: int = BAT
     )
 
 
-def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
+def running_word_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running total of every word since the stream started, kept in checkpointed state.
 
     Repeated deliveries are dropped by the stream's own deduplication state;
@@ -97,7 +100,7 @@ def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "running_word_totals")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    totals = W.word_totals(W.words(_word_stream(spark, root).dropDuplicates(MESSAGE_KEY)))
+    totals = W.word_totals(W.words(_word_stream(spark, root, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{run}/totals", batch_id)
@@ -111,6 +114,7 @@ def sliding_word_count(
     root: str,
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Word counts over the last ten minutes, every two seconds.
 
@@ -121,7 +125,8 @@ def sliding_word_count(
     """
     run = new_run_dir(spark, "sliding_word_count")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    panes = W.pane_counts(W.words(_word_stream(spark, root).dropDuplicates(MESSAGE_KEY)), slide_seconds)
+    stream = _word_stream(spark, root, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
+    panes = W.pane_counts(W.words(stream), slide_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{run}/panes", batch_id)
