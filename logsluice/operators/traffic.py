@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions.text import url_host
+from logsluice.functions.time import utc_hour
 
 PARTITION_KEY = ["topic", "partition"]
 
 
 def hour_of(ts: Column) -> Column:
-    """The timestamp truncated to the hour (session time zone, UTC)."""
-    return F.date_trunc("hour", ts)
+    """The timestamp truncated to its UTC hour."""
+    return utc_hour(ts)
 
 
 def parse_failures(parsed: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def url_host_counts(valid: DataFrame) -> DataFrame:
     return lines_and_houses(valid, url_host(F.col("url")), "host")
 
 
-def sessions(events: DataFrame, key: str, gap_seconds: int = 1800, piece: str = "hour") -> DataFrame:
+def sessions(events: DataFrame, key: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each ``key``: a new one starts after more than ``gap_seconds`` of silence.
 
     First pass: sessionize within (key, time piece), so a key's lines are
@@ -93,7 +94,7 @@ def sessions(events: DataFrame, key: str, gap_seconds: int = 1800, piece: str =
     are far fewer than lines, with the same rule on (start, end) pairs.
     """
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    e = events.select(key, "timestamp").withColumn("_piece", F.date_trunc(piece, F.col("timestamp")))
+    e = events.select(key, "timestamp").withColumn("_piece", utc_hour(F.col("timestamp")))
     w1 = Window.partitionBy(key, "_piece").orderBy("timestamp")
     first = (
         e.withColumn("_prev", F.lag("timestamp").over(w1))

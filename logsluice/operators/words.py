@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions.text import word_tokens
+from logsluice.functions.time import utc_hour
 
 MICROS = 1_000_000
 
@@ -83,7 +84,7 @@ def word_totals(tokens: DataFrame) -> DataFrame:
 
 def top_words_per_hour(tokens: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of each hour, ties by word in byte order."""
-    counts = tokens.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "word").agg(F.count("*").alias("count"))
+    counts = tokens.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "word").agg(F.count("*").alias("count"))
     w = Window.partitionBy("hour").orderBy(F.col("count").desc(), F.col("word").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "hour", "rank", "word", "count"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsluice.config import new_run_dir
+from logsluice.functions.time import utc_day_text, utc_hour_text
 from logsluice.operators import offsets as off
 from logsluice.operators.access_log import (
     ENVELOPE_KEY,
@@ -49,8 +50,7 @@ WITH nb AS (SELECT "topic", max(captured_at) AS t FROM topic_bounds GROUP BY ALL
 b AS (SELECT tb."topic", tb."partition", tb.earliest, tb.latest FROM topic_bounds tb
       JOIN nb ON tb."topic" = nb."topic" AND tb.captured_at = nb.t WHERE tb."topic" IN ({topics})),
 c AS (SELECT "topic", "partition", arg_max("offset", (batch_time, "offset")) AS stored FROM consumer_offsets
-      WHERE group_id = '{group}' GROUP BY ALL),
-k AS (SELECT count(*) > 0 AS known FROM c WHERE "topic" IN ({topics}))
+      WHERE group_id = '{group}' GROUP BY ALL)
 SELECT b."topic", b."partition",
        least(greatest(coalesce(c.stored, b.earliest), b.earliest), b.latest) AS start
 FROM b LEFT JOIN c ON b."topic" = c."topic" AND b."partition" = c."partition"
@@ -277,8 +277,8 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     return v.select(
         *ENVELOPE_KEY,
         *ACCESS_LOG_COLUMNS,
-        F.date_format("timestamp", "yyyyMMdd").alias("dayid"),
-        F.date_format("timestamp", "HH").alias("hourid"),
+        utc_day_text(F.col("timestamp")).alias("dayid"),
+        utc_hour_text(F.col("timestamp")).alias("hourid"),
     )
 
 
