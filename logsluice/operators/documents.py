@@ -27,8 +27,12 @@ JSON_TYPES = ["array", "boolean", "null", "number", "object", "string"]
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: a request delivered twice (same request_id) counts once."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request: a request delivered twice (same request_id) counts once.
+
+    Copies of a request are identical rows, so a row-level distinct (a hash
+    aggregate, no sort) is exact.
+    """
+    return requests.distinct()
 
 
 def with_fields(requests: DataFrame) -> DataFrame:

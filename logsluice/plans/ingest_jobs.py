@@ -29,7 +29,7 @@ from logsluice.operators.pairs import strict_pairs, text_pairs
 from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS, ORDER_TABLE
 from logsluice.schemas import ACCESS_LOG_COLUMNS
 from logsluice.sources.streams import message_stream
-from logsluice.sources.tables import MESSAGE_KEY, read_messages, read_table
+from logsluice.sources.tables import MESSAGE_KEY, distinct_messages, read_messages, read_table
 from logsluice.streaming.runner import CommitLog, drain, drop_committed, positioned_ingest
 
 RELAY_GROUP = "relay-main"
@@ -356,7 +356,7 @@ def transactional_load(
             return stored.select("topic", "partition", F.col("stored").alias("position"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = drop_committed(batch.dropDuplicates(MESSAGE_KEY), ledger_positions())
+        fresh = drop_committed(distinct_messages(batch), ledger_positions())
         pairs = strict_pairs(fresh)
         rows = pairs.select(
             F.lit("row").alias("kind"), *ENVELOPE_KEY, "name", "id", F.lit(None).cast("string").alias("reason"),

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from logsluice.operators.access_log import batch_ranges
 from logsluice.operators.keyed import read_batches, write_batch
 from logsluice.operators.offsets import newest_commits
-from logsluice.sources.tables import MESSAGE_KEY
+from logsluice.sources.tables import distinct_messages
 from logsluice.schemas import OFFSETS
 
 
@@ -108,7 +108,7 @@ def positioned_ingest(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = drop_committed(batch.dropDuplicates(MESSAGE_KEY), commits.positions(group)).persist()
+        fresh = drop_committed(distinct_messages(batch), commits.positions(group)).persist()
         try:
             if fresh.isEmpty():
                 return
