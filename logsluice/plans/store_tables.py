@@ -22,7 +22,7 @@ WEB_STAT_HOST = "EU"
 POSITIONAL_COLUMNS = ["id", "col1", "col2", "col3"]
 
 COMPANY_TABLE_UPSERT_SQL = """
-SELECT areacode, code, arg_max(companyname, (updated_at, record_id)) AS companyname
+SELECT areacode, code, arg_max({'name': companyname}, (updated_at, record_id)).name AS companyname
 FROM company_records GROUP BY areacode, code
 """
 
