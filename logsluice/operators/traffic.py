@@ -116,10 +116,26 @@ def sessions(events: DataFrame, key: str, gap_seconds: int = 1800) -> DataFrame:
     ).drop("_sid")
 
 
-def approx_distinct_sources(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct source addresses per house (relative std. error ``rsd``)."""
-    return valid.groupBy("houseid").agg(
-        F.approx_count_distinct("srcip", rsd).cast("double").alias("approx_sources")
+def approx_distinct_sources(valid: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+    """Distinct source addresses per house: a HyperLogLog++ estimate, exact for small houses.
+
+    The sketch (relative standard error ``rsd``) is merged per task before
+    the shuffle, so its cost does not grow with a house's traffic. Below
+    ``exact_below`` estimated addresses a register collision would be a large
+    relative error, so those houses are counted exactly from their distinct
+    (house, address) pairs, which are deduplicated per task and bounded in
+    number by the threshold.
+    """
+    est = valid.groupBy("houseid").agg(F.approx_count_distinct("srcip", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select("houseid")
+    exact = (
+        valid.select("houseid", "srcip")
+        .join(small, "houseid", "left_semi")
+        .groupBy("houseid")
+        .agg(F.count_distinct("srcip").alias("_exact"))
+    )
+    return est.join(exact, "houseid", "left").select(
+        "houseid", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_sources")
     )
 
 

@@ -33,11 +33,12 @@ def parsed_access(spark: SparkSession, root: str) -> DataFrame:
     return parse_access_log(access_messages(spark, root, columns=["timestamp", "value"]))
 
 
-def valid_lines(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
+def valid_lines(spark: SparkSession, root: str, fields: list[str], distinct: bool = True) -> DataFrame:
     """Valid access-log lines with the named fields and the message timestamp.
 
     Only ``value`` and ``timestamp`` are read beyond the message key, and the
-    line is split once.
+    line is split once. ``distinct=False`` keeps repeated deliveries, for
+    results they cannot change (distinct counts, minima, maxima).
     """
-    msgs = access_messages(spark, root, columns=["timestamp", "value"])
+    msgs = access_messages(spark, root, distinct=distinct, columns=["timestamp", "value"])
     return valid_access_log(msgs, fields=fields, keep=["timestamp"])

@@ -141,8 +141,11 @@ def source_ip_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800)
 
 
 def approx_distinct_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct source addresses per house (HyperLogLog++)."""
-    return traffic.approx_distinct_sources(valid_lines(spark, root, ["houseid", "srcip"]))
+    """Estimated distinct source addresses per house (HyperLogLog++, exact for small houses).
+
+    Repeated deliveries cannot change a distinct count, so they are not dropped.
+    """
+    return traffic.approx_distinct_sources(valid_lines(spark, root, ["houseid", "srcip"], distinct=False))
 
 
 def approx_url_heavy_hitters(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
