@@ -213,6 +213,6 @@ def live_versions(accepted: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def generated_ids(df: DataFrame, run_id: str) -> Column:
+def generated_ids(run_id: str) -> Column:
     """A generated document id, unique per request and stable within a run (so a retried task rewrites it)."""
     return F.md5(F.concat(F.lit(run_id), F.lit("|"), F.col("request_id").cast("string")))

@@ -222,7 +222,7 @@ def doc_append(spark: SparkSession, root: str, name: str = "companies") -> DataF
     run_id = uuid.uuid4().hex
     docs = _object_requests(D.collection(_requests(spark, root), name))
     out = docs.select(
-        D.generated_ids(docs, run_id).alias("id"),
+        D.generated_ids(run_id).alias("id"),
         "request_id",
         *[F.try_element_at("fields", F.lit(f)).alias(f) for f in ("areacode", "code", "companyname")],
         F.parse_json("body").alias("doc"),
@@ -234,7 +234,7 @@ def doc_append(spark: SparkSession, root: str, name: str = "companies") -> DataF
 def _map_documents(requests: DataFrame, run_id: str) -> DataFrame:
     docs = _object_requests(requests)
     return docs.select(
-        D.generated_ids(docs, run_id).alias("id"), "request_id", "fields", F.parse_json("body").alias("doc")
+        D.generated_ids(run_id).alias("id"), "request_id", "fields", F.parse_json("body").alias("doc")
     )
 
 

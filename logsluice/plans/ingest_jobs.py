@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from logsluice.config import new_run_dir
 from logsluice.functions.time import utc_day_text, utc_hour_text
@@ -352,7 +353,8 @@ def transactional_load(
         try:
             done = read_batches(spark, ledger).where(F.col("kind") == "offset")
             return done.groupBy("topic", "partition").agg(F.max("offset").alias("position"))
-        except Exception:
+        except AnalysisException:
+            # No ledger batch committed yet: start from the group's stored offsets.
             return stored.select("topic", "partition", F.col("stored").alias("position"))
 
     def load(batch: DataFrame, batch_id: int) -> None:

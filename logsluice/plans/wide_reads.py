@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,6 @@ def partition_key_range(topic: str, group: str, partition: int) -> tuple[str, st
     Keys of a partition share the hash prefix followed by ``|``; ``}`` sorts
     right after ``|``, so the range ends just past the partition.
     """
-    import hashlib
-
     prefix = hashlib.md5(f"{topic}|{group}|{partition}".encode("utf-8")).hexdigest()
     return prefix + "|", prefix + "}"
 

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from logsluice.operators.access_log import batch_ranges
 from logsluice.operators.keyed import read_batches, write_batch
@@ -67,7 +68,8 @@ class CommitLog:
         """Every stored commit."""
         try:
             return read_batches(self.spark, self.path).drop("batch_id")
-        except Exception:
+        except AnalysisException:
+            # Nothing committed yet: the log folder does not exist.
             return self.spark.createDataFrame([], OFFSETS)
 
     def positions(self, group: str) -> DataFrame:

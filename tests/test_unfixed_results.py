@@ -1,6 +1,7 @@
 """Jobs without a fixed result, checked against brute-force versions and their error bounds."""
 
 import hashlib
+import json
 import os
 import re
 from collections import defaultdict
@@ -73,8 +74,6 @@ def test_size_quantiles_within_five_percent(spark, sf001):
 def test_prefix_search_returns_only_matches(spark, sf001):
     hits = doc_collections.doc_search_prefix(spark, sf001).collect()
     docs = duckdb_result(sf001, f"SELECT id, body FROM ({doc_collections.NEWEST_DOCUMENTS_SQL}) WHERE collection = 'airports'")
-    import json
-
     matching = set()
     for i, body in docs.itertuples(index=False):
         values = " ".join(str(v) for v in json.loads(body).values() if v is not None)
