@@ -29,6 +29,7 @@ def url_host(url: Column) -> Column:
 
     A url without ``://`` has a null host.
     """
-    rest = F.substring_index(url, "://", -1)
-    host = F.regexp_extract(rest, r"^([^/?#:]*)", 1)
-    return F.when(F.instr(url, "://") > 0, F.lower(host))
+    at = F.instr(url, "://")
+    # Anchored at the start of the rest, the pattern stops at the first delimiter, however long the url.
+    host = F.regexp_extract(F.substr(url, at + F.lit(3)), r"^([^/?#:]*)", 1)
+    return F.when(at > 0, F.lower(host))

@@ -71,13 +71,18 @@ s AS (SELECT srcip, ts, sum(new) OVER (PARTITION BY srcip ORDER BY ts ROWS UNBOU
 SELECT srcip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines FROM s GROUP BY srcip, sid
 """
 
+# Exact quantiles (the smallest size L with at least a share q of sizes <= L); the job estimates them.
 MESSAGE_SIZE_QUANTILES_SQL = """
 WITH m AS (SELECT DISTINCT * FROM access_messages UNION SELECT DISTINCT * FROM word_messages
-           UNION SELECT DISTINCT * FROM order_messages)
-SELECT "topic", CAST(quantile_disc(length(value), 0.5) AS DOUBLE) AS p50,
-       CAST(quantile_disc(length(value), 0.9) AS DOUBLE) AS p90,
-       CAST(quantile_disc(length(value), 0.99) AS DOUBLE) AS p99
-FROM m WHERE value IS NOT NULL GROUP BY ALL
+           UNION SELECT DISTINCT * FROM order_messages),
+s AS (SELECT "topic", length(value) AS size,
+             row_number() OVER (PARTITION BY "topic" ORDER BY length(value)) AS rn,
+             count(*) OVER (PARTITION BY "topic") AS n
+      FROM m WHERE value IS NOT NULL)
+SELECT "topic", CAST(min(size) FILTER (WHERE rn >= ceil(0.5 * n)) AS DOUBLE) AS p50,
+       CAST(min(size) FILTER (WHERE rn >= ceil(0.9 * n)) AS DOUBLE) AS p90,
+       CAST(min(size) FILTER (WHERE rn >= ceil(0.99 * n)) AS DOUBLE) AS p99
+FROM s GROUP BY ALL
 """
 
 APPROX_URL_HEAVY_HITTERS_SQL = f"""

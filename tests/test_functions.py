@@ -73,6 +73,8 @@ def test_url_host(spark):
         ("ftp://x#frag", "x"),
         ("no-scheme/path", None),
         ("https://", ""),
+        ("http://a.example/r?u=https://b.example/", "a.example"),
+        ("x?y=1://Z", "z"),
     ]
     df = spark.createDataFrame(urls, "u string, h string")
     for u, h in df.select(url_host(F.col("u")), "h").collect():

@@ -19,8 +19,9 @@ MODULES = [
     compaction_jobs, doc_collections, ingest_jobs, log_reports, offset_reports, store_tables, topic_reports,
     wide_reads, word_counts,
 ]
-# Results too large to compare row by row in a unit test (see test_words for the sliding window).
-SKIP = {"sliding_word_count"}
+# The sliding window is too large to compare row by row here (test_words checks it against a brute
+# force); size quantiles are estimates, checked within their error bound in test_unfixed_results.
+SKIP = {"sliding_word_count", "message_size_quantiles"}
 
 
 def _cases():
