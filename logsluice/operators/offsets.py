@@ -99,11 +99,10 @@ def repair_offsets(bounds: DataFrame, positions: DataFrame, policy: str | None =
     out = bounds.select(*PARTITION_KEY, "earliest", "latest").join(positions, PARTITION_KEY, "left")
     if default is None:
         return out.where(F.lit(False)).withColumn("start", F.col("earliest"))
-    known = positions.agg((F.count("*") > 0).alias("group_known")).withColumn("_one", F.lit(1))
-    out = out.withColumn("_one", F.lit(1)).join(F.broadcast(known), "_one").drop("_one")
-    fallback = F.when(F.col("group_known"), default).otherwise(F.col("earliest"))
+    # Whether the group stored anything at all: an EXISTS subquery, evaluated once.
+    fallback = F.when(positions.exists(), default).otherwise(F.col("earliest"))
     start = F.least(F.greatest(F.coalesce(F.col("stored"), fallback), F.col("earliest")), F.col("latest"))
-    return out.withColumn("start", start).drop("group_known")
+    return out.withColumn("start", start)
 
 
 def clamp_skips(repaired: DataFrame) -> DataFrame:

@@ -147,12 +147,10 @@ def url_heavy_hitters(valid: DataFrame, phi: float = 0.001) -> DataFrame:
     exact, which meets any error bound.
     """
     counts = valid.groupBy("url").agg(F.count("*").alias("_lines"))
-    total = valid.agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_lines") >= F.lit(phi) * F.col("_n"))
-        .select("url", F.col("_lines").cast("double").alias("approx_lines"))
+    # The number of valid lines, as a scalar subquery evaluated once.
+    total = valid.agg(F.count("*")).scalar()
+    return counts.where(F.col("_lines") >= F.lit(phi) * total).select(
+        "url", F.col("_lines").cast("double").alias("approx_lines")
     )
 
 
