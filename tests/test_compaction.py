@@ -56,3 +56,17 @@ def test_refuses_streaming_sink_folder(spark):
         f.write("v1\n")
     with pytest.raises(ValueError):
         compact_table(spark, f"{run}/src", f"{run}/out", ["dayid", "hourid"])
+
+
+def test_failed_compaction_leaves_source_whole(spark):
+    run = new_run_dir(spark, "test_compaction_failure")
+    rows = [(i, f"v{i}", "20260302", "00") for i in range(50)]
+    spark.createDataFrame(rows, "n long, v string, dayid string, hourid string").repartition(3).write.partitionBy(
+        "dayid", "hourid"
+    ).orc(f"{run}/src")
+    os.makedirs(f"{run}/out")
+    with open(f"{run}/out/placeholder", "w") as f:
+        f.write("an output folder that already exists\n")
+    with pytest.raises(Exception):
+        compact_table(spark, f"{run}/src", f"{run}/out", ["dayid", "hourid"])
+    assert sorted(spark.read.orc(f"{run}/src").select("n").collect()) == [(i,) for i in range(50)]
