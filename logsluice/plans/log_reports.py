@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsluice.config import new_run_dir
 from logsluice.operators import traffic
 from logsluice.operators.access_log import quarantine_reasons, with_parts
-from logsluice.plans.common import access_messages, all_messages, parsed_access, valid_lines
+from logsluice.plans.common import access_messages, all_messages, valid_lines
 
 # SQL over the captured tables that states what each report returns.
 VALID_LINES_SQL = """
