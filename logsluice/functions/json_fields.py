@@ -21,8 +21,10 @@ def body_fields(body: Column) -> Column:
 
 def is_json_object(body: Column) -> Column:
     """True when the body is non-null and parses as one JSON object."""
-    # A JSON text that parses and starts with "{" is one object.
-    return F.coalesce(body.rlike(r"^\s*\{") & F.try_parse_json(body).isNotNull(), F.lit(False))
+    # Parsed strictly (no single quotes or NaN), starting with "{" and ending with "}" after white
+    # space, so text trailing the object is refused.
+    braces = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+    return F.coalesce(braces & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
 def field_as_text(fields: Column, name: str) -> Column:

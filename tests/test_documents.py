@@ -86,3 +86,16 @@ def test_field_inventory_types(spark):
 def test_ttl_seconds(spark):
     df = spark.createDataFrame([("90m",), ("2d",), ("45s",), ("3h",), ("soon",), ("0s",), (None,)], "t string")
     assert [r[0] for r in df.select(D.ttl_seconds(F.col("t"))).collect()] == [5400, 172800, 45, 10800, None, None, None]
+
+
+def test_json_object_check(spark):
+    from logsluice.functions.json_fields import is_json_object
+
+    cases = [
+        ('{"a":1}', True), (' {"a":1}\n', True), ("{}", True), ('{"a":{"b":[1,2]}}', True),
+        ('{"a":1} xyz', False), ('{"a":1', False), ("[1]", False), ("null", False), ("{'a':1}", False),
+        ('{"a":NaN}', False), ("", False), (None, False),
+    ]
+    df = spark.createDataFrame(cases, "b string, want boolean")
+    for got, want in df.select(is_json_object(F.col("b")), "want").collect():
+        assert got == want
