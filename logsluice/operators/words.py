@@ -40,9 +40,16 @@ def tumbling_counts(tokens: DataFrame, interval_seconds: int) -> DataFrame:
 
 
 def pane_counts(tokens: DataFrame, slide_seconds: int) -> DataFrame:
-    """Word counts per pane: ``pane`` = floor(epoch microseconds / slide)."""
-    pane = F.floor(F.unix_micros("timestamp") / F.lit(slide_seconds * MICROS)).cast("long")
-    return tokens.groupBy(pane.alias("pane"), "word").agg(F.count("*").alias("count"))
+    """Word counts per pane: ``pane`` = floor(epoch microseconds / slide).
+
+    Panes are grouped as event-time windows, so on a stream with a watermark
+    the state of panes behind the watermark is evicted.
+    """
+    counts = tokens.groupBy(F.window("timestamp", f"{slide_seconds} seconds").alias("_w"), "word").agg(
+        F.count("*").alias("count")
+    )
+    pane = F.floor(F.unix_micros(F.col("_w.start")) / F.lit(slide_seconds * MICROS)).cast("long")
+    return counts.select(pane.alias("pane"), "word", "count")
 
 
 def sliding_from_panes(panes: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:

@@ -115,17 +115,25 @@ def sliding_word_count(
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
     max_files_per_trigger: int | None = None,
+    state_retention: str | None = None,
 ) -> DataFrame:
     """Word counts over the last ten minutes, every two seconds.
 
     The stream keeps per-pane counts (one pane per slide) in checkpointed
     state and upserts them after each batch; windows are then summed from panes
     (see ``operators.words``), listing only windows where a word's count is
-    positive.
+    positive. By default every message counts, however late, and the state
+    keeps every pane. With ``state_retention`` (such as ``"1 day"``) the stream
+    runs under that watermark: panes and deduplication keys behind it are
+    evicted, and messages arriving later than it are dropped.
     """
     run = new_run_dir(spark, "sliding_word_count")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    stream = _word_stream(spark, root, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
+    stream = _word_stream(spark, root, max_files_per_trigger)
+    if state_retention:
+        stream = stream.withWatermark("timestamp", state_retention).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    else:
+        stream = stream.dropDuplicates(MESSAGE_KEY)
     panes = W.pane_counts(W.words(stream), slide_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:

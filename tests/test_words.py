@@ -45,3 +45,11 @@ def test_top_words_ties_by_byte_order(spark):
     df = _messages(spark, [(T0, "b a é Z"), (T0, "b a")])
     got = [(r["rank"], r["word"]) for r in W.top_words_per_hour(W.words(df, keep_empty=False), 3).orderBy("rank").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "Z")]
+
+
+def test_sliding_job_with_state_retention_keeps_on_time_counts(spark, sf001):
+    from logsluice.plans import word_counts
+
+    exact = word_counts.sliding_word_count(spark, sf001, window_seconds=60, slide_seconds=20)
+    bounded = word_counts.sliding_word_count(spark, sf001, window_seconds=60, slide_seconds=20, state_retention="30 days")
+    assert sorted(exact.collect()) == sorted(bounded.collect())
