@@ -146,6 +146,44 @@ def consumer_lag(offsets: DataFrame, bounds: DataFrame) -> DataFrame:
     return rows.select(*COMMIT_KEY, "committed", "latest", lag.alias("lag"))
 
 
+def lag_history(offsets: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Lag of every group on every partition of its topics at each bounds capture.
+
+    At a capture, the committed position is the group's newest commit at or
+    before the capture time (highest offset on ties). Captures and commits of
+    one (group, topic, partition) form a single timeline, commits sorting
+    before captures at equal time; each capture takes the last commit seen, so
+    the as-of pairing is one ordered pass with no pairs formed.
+    """
+    groups = offsets.select("group_id", "topic").distinct()
+    caps = groups.join(bounds.select(*PARTITION_KEY, "earliest", "latest", "captured_at"), "topic").select(
+        *COMMIT_KEY,
+        F.col("captured_at").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("long").alias("offset"),
+        "earliest",
+        "latest",
+    )
+    commits = offsets.select(
+        *COMMIT_KEY,
+        F.col("batch_time").alias("_t"),
+        F.lit(0).alias("_kind"),
+        "offset",
+        F.lit(None).cast("long").alias("earliest"),
+        F.lit(None).cast("long").alias("latest"),
+    )
+    w = Window.partitionBy(*COMMIT_KEY).orderBy("_t", "_kind", "offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    paired = (
+        commits.unionByName(caps)
+        .withColumn("committed", F.last("offset", ignorenulls=True).over(w))
+        .where(F.col("_kind") == 1)
+    )
+    lag = F.coalesce(F.col("latest") - F.col("committed"), F.col("latest") - F.col("earliest"))
+    return paired.select(*COMMIT_KEY, F.col("_t").alias("captured_at"), "committed", "latest", lag.alias("lag"))
+
+
 def commit_regressions(offsets: DataFrame) -> DataFrame:
     """Commits whose offset is lower than the commit just before them (by batch_time, offset)."""
     commits = offsets.select(*COMMIT_KEY, "batch_time", "offset").distinct()

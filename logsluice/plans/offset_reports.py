@@ -43,6 +43,19 @@ FROM g JOIN b ON g."topic" = b."topic"
 LEFT JOIN c ON c.group_id = g.group_id AND c."topic" = g."topic" AND c."partition" = b."partition"
 """
 
+CONSUMER_LAG_HISTORY_SQL = """
+WITH g AS (SELECT DISTINCT group_id, "topic" FROM consumer_offsets),
+caps AS (SELECT g.group_id, b."topic", b."partition", b.captured_at, b.earliest, b.latest
+         FROM g JOIN topic_bounds b ON g."topic" = b."topic"),
+c AS (SELECT group_id, "topic", "partition", batch_time, max("offset") AS "offset" FROM consumer_offsets GROUP BY ALL),
+j AS (SELECT caps.*, c."offset" AS committed FROM caps ASOF LEFT JOIN c
+      ON caps.group_id = c.group_id AND caps."topic" = c."topic" AND caps."partition" = c."partition"
+      AND caps.captured_at >= c.batch_time)
+SELECT group_id, "topic", "partition", captured_at AT TIME ZONE 'UTC' AS captured_at, committed, latest,
+       coalesce(latest - committed, latest - earliest) AS lag
+FROM j
+"""
+
 OFFSET_COMMIT_REGRESSIONS_SQL = """
 WITH c AS (SELECT DISTINCT group_id, "topic", "partition", batch_time, "offset" FROM consumer_offsets),
 l AS (SELECT *, lag("offset") OVER (PARTITION BY group_id, "topic", "partition" ORDER BY batch_time, "offset") AS previous_offset FROM c)
@@ -118,6 +131,11 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     return off.consumer_lag(_offsets(spark, root), _bounds(spark, root))
 
 
+def consumer_lag_history(spark: SparkSession, root: str) -> DataFrame:
+    """Lag of every group on every partition of its topics at each bounds capture, as committed then."""
+    return off.lag_history(_offsets(spark, root), _bounds(spark, root))
+
+
 def offset_commit_regressions(spark: SparkSession, root: str) -> DataFrame:
     """Commits that moved a group's position backwards."""
     return off.commit_regressions(_offsets(spark, root))
