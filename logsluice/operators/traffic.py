@@ -155,8 +155,14 @@ def url_heavy_hitters(valid: DataFrame, phi: float = 0.001) -> DataFrame:
 
 
 def size_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 of message size (code points) per topic."""
-    sized = messages.where(F.col("value").isNotNull()).select("topic", F.char_length("value").alias("size"))
+    """Approximate p50, p90 and p99 of message size (code points) per topic.
+
+    ``messages`` carries ``size`` (null for a null value, which is left out)
+    or ``value`` to measure.
+    """
+    if "size" not in messages.columns:
+        messages = messages.withColumn("size", F.char_length("value"))
+    sized = messages.where(F.col("size").isNotNull()).select("topic", "size")
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return sized.groupBy("topic").agg(q.alias("_q")).select(
         "topic",

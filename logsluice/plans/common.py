@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.operators.access_log import parse_access_log, valid_access_log
-from logsluice.sources.tables import read_messages
+from logsluice.sources.tables import MESSAGE_KEY, distinct_messages, read_messages
 
 ACCESS_TABLE = "access_messages"
 WORD_TABLE = "word_messages"
@@ -34,11 +34,15 @@ def parsed_access(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_lines(spark: SparkSession, root: str, fields: list[str], distinct: bool = True) -> DataFrame:
-    """Valid access-log lines with the named fields and the message timestamp.
-
-    Only ``value`` and ``timestamp`` are read beyond the message key, and the
-    line is split once. ``distinct=False`` keeps repeated deliveries, for
-    results they cannot change (distinct counts, minima, maxima).
+    """Valid access-log lines with the message key, timestamp and the named fields.
+
+    Lines are parsed and filtered before repeated deliveries are dropped:
+    copies of a message parse to identical rows, so the deduplicating shuffle
+    carries only the key, the timestamp and the needed fields, never the whole
+    line, and never an invalid one. ``distinct=False`` keeps repeated
+    deliveries, for results they cannot change (distinct counts, minima,
+    maxima).
     """
-    msgs = access_messages(spark, root, distinct=distinct, columns=["timestamp", "value"])
-    return valid_access_log(msgs, fields=fields, keep=["timestamp"])
+    msgs = access_messages(spark, root, distinct=False, columns=["timestamp", "value"])
+    lines = valid_access_log(msgs, fields=fields, keep=[*MESSAGE_KEY, "timestamp"])
+    return distinct_messages(lines) if distinct else lines

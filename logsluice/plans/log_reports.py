@@ -9,6 +9,7 @@ from logsluice.config import new_run_dir
 from logsluice.operators import traffic
 from logsluice.operators.access_log import quarantine_reasons, with_parts
 from logsluice.plans.common import access_messages, all_messages, valid_lines
+from logsluice.sources.tables import distinct_messages
 
 # SQL over the captured tables that states what each report returns.
 VALID_LINES_SQL = """
@@ -107,8 +108,10 @@ FROM q
 
 def parse_failure_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of unparsable access-log lines per topic partition and hour."""
-    msgs = access_messages(spark, root, columns=["timestamp", "value"])
-    return traffic.parse_failures(with_parts(msgs)).select(
+    # Parse before dropping repeated deliveries, so the shuffle carries a flag instead of the line.
+    msgs = access_messages(spark, root, distinct=False, columns=["timestamp", "value"])
+    flagged = distinct_messages(with_parts(msgs).select("topic", "partition", "offset", "timestamp", "valid"))
+    return traffic.parse_failures(flagged).select(
         "topic", "partition", "hour", "messages", "invalid", "invalid_share"
     )
 
@@ -160,7 +163,11 @@ def approx_url_heavy_hitters(spark: SparkSession, root: str, phi: float = 0.001)
 
 def message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile message size per topic."""
-    return traffic.size_quantiles(all_messages(spark, root, columns=["value"]))
+    # Sizes are taken before repeated deliveries are dropped, so the shuffle carries a number, not the text.
+    sized = all_messages(spark, root, distinct=False, columns=["value"]).select(
+        "topic", "partition", "offset", F.char_length("value").alias("size")
+    )
+    return traffic.size_quantiles(distinct_messages(sized))
 
 
 def house_traffic_anomaly(spark: SparkSession, root: str, z_threshold: float = 3.0) -> DataFrame:
@@ -174,7 +181,9 @@ def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     Returns both tables read back, one row per message.
     """
     run = new_run_dir(spark, "access_log_quarantine")
-    parsed = quarantine_reasons(access_messages(spark, root, columns=["value"])).persist()
+    # Parsed before repeated deliveries are dropped: copies parse to identical rows.
+    parsed = distinct_messages(quarantine_reasons(access_messages(spark, root, distinct=False, columns=["value"])))
+    parsed = parsed.persist()
     try:
         parsed.where(F.col("valid")).write.parquet(f"{run}/parsed")
         parsed.where(~F.col("valid")).write.parquet(f"{run}/quarantine")
