@@ -11,9 +11,10 @@ nothing, and switching readers to it is a single step for the caller.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # Default output file size: 128 MiB.
@@ -59,13 +60,23 @@ def written_by_stream(spark: SparkSession, root: str) -> bool:
         return False
 
 
-def read_partitioned(spark: SparkSession, root: str, partition_columns: list[str], fmt: str) -> DataFrame:
-    """Read a partitioned table keeping partition values as text (``hourid=08`` stays ``"08"``)."""
-    inferred = spark.read.format(fmt).load(root).schema
-    fields = [
-        T.StructField(f.name, T.StringType()) if f.name in partition_columns else f for f in inferred.fields
-    ]
-    return spark.read.format(fmt).schema(T.StructType(fields)).load(root)
+def partition_dir(path, partition_columns: list[str]):
+    """The ``c1=v1/c2=v2`` folder of a file path, or ``""`` when the file is not in such a folder."""
+    pattern = "/".join(f"{re.escape(c)}=[^/]*" for c in partition_columns)
+    return F.regexp_extract(path, f"(?:^|/)({pattern})/[^/]*$", 1)
+
+
+def _rows_by_folder(spark: SparkSession, root: str, partition_columns: list[str], fmt: str) -> DataFrame:
+    """Rows of a partitioned table with their folder and partition values as text, in one listing.
+
+    Partition values are read from each file's own path (``hourid=08`` stays
+    ``"08"``), so no type inference pass over the folders is needed.
+    """
+    rows = spark.read.format(fmt).option("recursiveFileLookup", "true").load(root)
+    rows = rows.withColumn("directory", partition_dir(F.col("_metadata.file_path"), partition_columns))
+    for c in partition_columns:
+        rows = rows.withColumn(c, F.regexp_extract(F.col("directory"), f"(?:^|/){re.escape(c)}=([^/]*)", 1))
+    return rows.where(F.col("directory") != F.lit(""))
 
 
 def compact_table(
@@ -80,39 +91,37 @@ def compact_table(
 
     Returns one row per folder: directory, files_before, rows_before,
     files_after, rows_after, status (``merge success`` when the row counts
-    match, else ``merge failed``). Folders without data are skipped.
+    match and the file bound holds, else ``merge failed``). Folders without
+    data are skipped. Each side is listed once for file sizes and read once
+    for rows; file contents are never read for the listing.
     """
     if written_by_stream(spark, source_root):
         raise ValueError(f"{source_root} is written by a streaming file sink; its files are listed by name")
-    src = source_root.rstrip("/")
-    before_files = file_listing(spark, src).withColumn(
-        "directory", F.regexp_extract(directory_of(F.col("path")), rf"^(?:file:)?{src}/?(.*)$", 1)
-    )
     plan = (
-        before_files.groupBy("directory")
+        file_listing(spark, source_root)
+        .withColumn("directory", partition_dir(F.col("path"), partition_columns))
+        .where(F.col("directory") != F.lit(""))
+        .groupBy("directory")
         .agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
         .where(F.col("bytes") > 0)
         .withColumn("target_files", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("long"))
     )
-    table = read_partitioned(spark, src, partition_columns, fmt)
-    data_cols = [c for c in table.columns if c not in partition_columns]
-    dir_expr = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in partition_columns])
-    rows = table.withColumn("directory", dir_expr)
+    rows = _rows_by_folder(spark, source_root, partition_columns, fmt)
+    data_cols = [c for c in rows.columns if c not in partition_columns and c != "directory"]
     # Folder plans are one row per folder; Spark sizes the join at run time.
     planned = rows.join(plan.select("directory", "target_files"), "directory")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("target_files"))
     out = planned.withColumn("_bucket", bucket).repartition(*[F.col(c) for c in partition_columns], F.col("_bucket"))
-    out.drop("directory", "target_files", "_bucket").write.mode("errorifexists").partitionBy(*partition_columns).format(
+    out.select(*data_cols, *partition_columns).write.mode("errorifexists").partitionBy(*partition_columns).format(
         fmt
     ).save(output_root)
 
     rows_before = rows.groupBy("directory").agg(F.count("*").alias("rows_before"))
-    after = read_partitioned(spark, output_root, partition_columns, fmt).withColumn("directory", dir_expr)
+    after = _rows_by_folder(spark, output_root, partition_columns, fmt)
     rows_after = after.groupBy("directory").agg(F.count("*").alias("rows_after"))
-    out_root = output_root.rstrip("/")
     files_after = (
-        file_listing(spark, out_root)
-        .withColumn("directory", F.regexp_extract(directory_of(F.col("path")), rf"^(?:file:)?{out_root}/?(.*)$", 1))
+        file_listing(spark, output_root)
+        .withColumn("directory", partition_dir(F.col("path"), partition_columns))
         .groupBy("directory")
         .agg(F.count("*").alias("files_after"))
     )
