@@ -172,26 +172,37 @@ def size_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def hourly_anomalies(valid: DataFrame, z_threshold: float = 3.0, min_hours: int = 24) -> DataFrame:
-    """Each house's hourly lines scored against its own normal level.
-
-    A house's normal is the mean and standard deviation of its lines over the
-    hours it sent traffic. An hour is flagged when it lies more than
-    ``z_threshold`` deviations from the mean and the house has at least
-    ``min_hours`` hours of history.
+def hourly_anomalies(valid: DataFrame, threshold: float = 3.5, min_hours: int = 24) -> DataFrame:
+    """Each house's hourly lines scored against its own normal level, silent hours included.
+
+    A house's hours run from its first to its last hour with traffic; hours
+    without lines count as 0. Its normal level is the median of those hourly
+    counts and its spread the median absolute deviation (scaled by 1.4826 to
+    match a standard deviation), both robust to the anomalies themselves. An
+    hour is flagged when its robust z-score exceeds ``threshold`` and the house
+    has at least ``min_hours`` hours of history. Hours per house are bounded by
+    the time span, not by traffic, so every step after the first aggregate is
+    small.
     """
     hourly = valid.groupBy("houseid", hour_of(F.col("timestamp")).alias("hour")).agg(F.count("*").alias("lines"))
-    profile = hourly.groupBy("houseid").agg(
-        F.avg("lines").alias("mean_lines"),
-        F.stddev_samp("lines").alias("stddev_lines"),
-        F.count("*").alias("hours"),
+    span = hourly.groupBy("houseid").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+    hours = span.select(
+        "houseid", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
+    filled = hours.join(hourly, ["houseid", "hour"], "left").fillna(0, ["lines"])
+    center = filled.groupBy("houseid").agg(
+        F.percentile_approx("lines", 0.5, 10000).alias("median_lines"), F.count("*").alias("hours")
+    )
+    scored = filled.join(center, "houseid").withColumn("_dev", F.abs(F.col("lines") - F.col("median_lines")))
+    spread = scored.groupBy("houseid").agg((F.percentile_approx("_dev", 0.5, 10000) * F.lit(1.4826)).alias("mad_lines"))
+    z = F.when(F.col("mad_lines") > 0, (F.col("lines") - F.col("median_lines")) / F.col("mad_lines")).otherwise(
+        F.lit(0.0)
     )
-    z = F.when(F.col("stddev_lines") > 0, (F.col("lines") - F.col("mean_lines")) / F.col("stddev_lines")).otherwise(F.lit(0.0))
     return (
-        hourly.join(profile, "houseid")
-        .withColumn("z_score", z)
-        .withColumn("is_anomaly", (F.abs(F.col("z_score")) > z_threshold) & (F.col("hours") >= min_hours))
-        .select("houseid", "hour", "lines", "mean_lines", "stddev_lines", "z_score", "is_anomaly")
+        scored.join(spread, "houseid")
+        .withColumn("robust_z", z.cast("double"))
+        .withColumn("is_anomaly", (F.abs(F.col("robust_z")) > threshold) & (F.col("hours") >= min_hours))
+        .select("houseid", "hour", "lines", "median_lines", "mad_lines", "robust_z", "is_anomaly")
     )
 
 

@@ -170,9 +170,14 @@ def message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return traffic.size_quantiles(distinct_messages(sized))
 
 
-def house_traffic_anomaly(spark: SparkSession, root: str, z_threshold: float = 3.0) -> DataFrame:
-    """Hours in which a house's traffic deviates from its own normal level."""
-    return traffic.hourly_anomalies(valid_lines(spark, root, ["houseid"]), z_threshold)
+def house_traffic_anomaly(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    """Every hour of each house scored against the house's own normal level; outlying hours flagged.
+
+    Robust scores (median and median absolute deviation over all hours of the
+    house's active span, silent hours as 0) keep a burst from hiding itself by
+    inflating the spread.
+    """
+    return traffic.hourly_anomalies(valid_lines(spark, root, ["houseid"]), threshold)
 
 
 def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:

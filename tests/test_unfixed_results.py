@@ -107,6 +107,11 @@ def test_watermarked_counts_never_exceed_exact(spark, sf001):
 
 def test_anomaly_scores(spark, sf001):
     df = log_reports.house_traffic_anomaly(spark, sf001).toPandas()
-    assert (df["lines"] > 0).all()
+    assert (df["lines"] >= 0).all()
+    spans = df.groupby("houseid")["hour"].agg(["min", "max", "count"])
+    hours = ((spans["max"] - spans["min"]).dt.total_seconds() // 3600 + 1).astype(int)
+    assert (hours == spans["count"]).all()
     flagged = df[df["is_anomaly"]]
-    assert ((flagged["z_score"].abs() > 3.0)).all()
+    assert (flagged["robust_z"].abs() > 3.5).all()
+    exact = duckdb_result(sf001, f"SELECT houseid, count(*) AS n FROM ({VALID_SQL}) GROUP BY ALL")
+    assert dict(zip(exact["houseid"], exact["n"])) == df.groupby("houseid")["lines"].sum().to_dict()
