@@ -190,17 +190,19 @@ def hourly_anomalies(valid: DataFrame, threshold: float = 3.5, min_hours: int =
         "houseid", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
     )
     filled = hours.join(hourly, ["houseid", "hour"], "left").fillna(0, ["lines"])
-    center = filled.groupBy("houseid").agg(
-        F.percentile_approx("lines", 0.5, 10000).alias("median_lines"), F.count("*").alias("hours")
+    # Exact medians over a house's hours: a house holds at most the hours of the span.
+    house = Window.partitionBy("houseid")
+    centered = filled.withColumn("median_lines", F.median("lines").over(house)).withColumn(
+        "hours", F.count("*").over(house)
+    )
+    spread = centered.withColumn(
+        "mad_lines", F.median(F.abs(F.col("lines") - F.col("median_lines"))).over(house) * F.lit(1.4826)
     )
-    scored = filled.join(center, "houseid").withColumn("_dev", F.abs(F.col("lines") - F.col("median_lines")))
-    spread = scored.groupBy("houseid").agg((F.percentile_approx("_dev", 0.5, 10000) * F.lit(1.4826)).alias("mad_lines"))
     z = F.when(F.col("mad_lines") > 0, (F.col("lines") - F.col("median_lines")) / F.col("mad_lines")).otherwise(
         F.lit(0.0)
     )
     return (
-        scored.join(spread, "houseid")
-        .withColumn("robust_z", z.cast("double"))
+        spread.withColumn("robust_z", z.cast("double"))
         .withColumn("is_anomaly", (F.abs(F.col("robust_z")) > threshold) & (F.col("hours") >= min_hours))
         .select("houseid", "hour", "lines", "median_lines", "mad_lines", "robust_z", "is_anomaly")
     )
