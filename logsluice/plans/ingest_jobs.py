@@ -401,12 +401,19 @@ def order_pair_batched_load(spark: SparkSession, root: str, group: str = ORDER_B
     return rows.select(F.col("partition").alias("tpartition"), "offset", "name", "id")
 
 
-def checkpointed_batch_counts(spark: SparkSession, root: str, group: str = COUNT_GROUP, runs: int = 2) -> DataFrame:
+def checkpointed_batch_counts(
+    spark: SparkSession,
+    root: str,
+    group: str = COUNT_GROUP,
+    max_files_per_trigger: int | None = None,
+    first_run_batches: int = 1,
+) -> DataFrame:
     """Messages per partition over all batches of a stream that is stopped and restarted from its checkpoint.
 
     Each non-empty batch records its count per partition and its time. The
-    query is started ``runs`` times on the same checkpoint: later runs resume
-    where the previous one stopped, so nothing is lost or counted twice.
+    first run is stopped after ``first_run_batches`` batches; the second run
+    starts from the same checkpoint and drains the rest, so nothing is lost or
+    counted twice.
     """
     run = new_run_dir(spark, "checkpointed_batch_counts")
     commits = CommitLog(spark, f"{run}/commits")
@@ -417,9 +424,9 @@ def checkpointed_batch_counts(spark: SparkSession, root: str, group: str = COUNT
         )
         write_batch(counts, f"{run}/batch_counts", batch_id)
 
-    for _ in range(runs):
-        stream = message_stream(spark, root, ACCESS_TABLE, ["weblog"])
-        positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, record)
+    for stop_after in (first_run_batches, None):
+        stream = message_stream(spark, root, ACCESS_TABLE, ["weblog"], max_files_per_trigger=max_files_per_trigger)
+        positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, record, stop_after_batches=stop_after)
     return read_batches(spark, f"{run}/batch_counts").groupBy("topic", "partition").agg(
         F.sum("messages").alias("messages")
     )

@@ -11,6 +11,7 @@ old one stopped.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,30 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int | None
     return query
 
 
+def run_some_batches(
+    writer: DataStreamWriter, checkpoint: str, batches: int, timeout_seconds: float = 600.0
+) -> StreamingQuery:
+    """Run a streaming query until it has finished ``batches`` micro-batches, then stop it.
+
+    The stop may interrupt a later batch; restarting from ``checkpoint``
+    resumes after the last committed batch.
+    """
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
+    deadline = time.monotonic() + timeout_seconds
+    try:
+        while time.monotonic() < deadline:
+            error = query.exception()
+            if error is not None:
+                raise error
+            progress = query.lastProgress
+            if progress is not None and progress["batchId"] >= batches - 1:
+                break
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    return query
+
+
 class CommitLog:
     """Committed positions of consumer groups, one row per (group, topic, partition) and batch.
 
@@ -102,11 +127,14 @@ def positioned_ingest(
     commits: CommitLog,
     write: Callable[[DataFrame, int], None],
     timeout_seconds: int | None = None,
+    stop_after_batches: int | None = None,
 ) -> StreamingQuery:
     """Run an ingest stream: per batch drop repeats, write, then commit until-offsets.
 
     Empty batches write nothing and commit nothing. ``write(batch, batch_id)``
-    must be replay-safe for its ``batch_id``.
+    must be replay-safe for its ``batch_id``. With ``stop_after_batches`` the
+    query is stopped once that many batches are done, as an operator would stop
+    it; by default it runs until everything available is processed.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -119,4 +147,7 @@ def positioned_ingest(
         finally:
             fresh.unpersist()
 
-    return drain(stream.writeStream.foreachBatch(on_batch), checkpoint, timeout_seconds)
+    writer = stream.writeStream.foreachBatch(on_batch)
+    if stop_after_batches:
+        return run_some_batches(writer, checkpoint, stop_after_batches)
+    return drain(writer, checkpoint, timeout_seconds)

@@ -43,6 +43,7 @@ def landing(spark, sf001):
         (ingest_jobs.order_pair_transactional_load, ingest_jobs.ORDER_PAIR_TRANSACTIONAL_LOAD_SQL),
         (doc_collections.stream_doc_upsert, doc_collections.STREAM_DOC_UPSERT_SQL),
         (doc_collections.stream_doc_meta, doc_collections.STREAM_DOC_META_SQL),
+        (ingest_jobs.checkpointed_batch_counts, ingest_jobs.CHECKPOINTED_BATCH_COUNTS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
