@@ -13,7 +13,7 @@ from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS
 from logsluice.sources.tables import read_messages, read_table
 
 UTC = dt.timezone.utc
-# Reference time of retention and snapshot jobs.
+# Point in time at which retention and snapshot jobs are evaluated.
 AS_OF = dt.datetime(2026, 3, 9, tzinfo=UTC)
 # Stored offset history is kept this many days.
 RETENTION_DAYS = 30
