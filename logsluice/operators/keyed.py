@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 
@@ -71,6 +72,45 @@ def upsert_table(
     return newest_per_key(table, keys, [*order]).drop(BATCH_COLUMN)
 
 
+# Folder of merged-state snapshots inside a keyed table; the leading "_" keeps it out of batch reads.
+SNAPSHOTS = "_snapshots"
+
+
+def snapshot_state(spark: SparkSession, path: str, keys: list[str], order: list[str | Column]) -> int:
+    """Write the table's current state (newest row per key) as a snapshot; return the batch id it covers.
+
+    Reads after a snapshot merge it with the batches written since, so their
+    cost follows the live keys plus recent batches instead of the whole
+    history. Old batches stay where they are.
+    """
+    batches = read_batches(spark, path)
+    upto = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    state = table_state(spark, path, keys, order, upto=upto)
+    state.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/snapshot={upto}")
+    return upto
+
+
+def table_state(
+    spark: SparkSession, path: str, keys: list[str], order: list[str | Column], upto: int | None = None
+) -> DataFrame:
+    """Newest row per key: the latest snapshot, if any, merged with the batches written after it.
+
+    With ``upto``, batches after that id are left out (a consistent cut while
+    writers keep adding batches).
+    """
+    batches = read_batches(spark, path)
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    try:
+        snapshots = spark.read.parquet(f"{path}/{SNAPSHOTS}")
+    except AnalysisException:
+        return newest_per_key(batches, keys, order)
+    latest = snapshots.agg(F.max("snapshot")).first()[0]
+    base = snapshots.where(F.col("snapshot") == F.lit(latest)).drop("snapshot")
+    recent = batches.where(F.col(BATCH_COLUMN) > F.lit(latest))
+    return newest_per_key(base.unionByName(recent), keys, order)
+
+
 def bind_positions(df: DataFrame, columns: list[str]) -> DataFrame:
     """Bind the positions of untyped tuples to column names (position i gets ``columns[i]``)."""
     if len(columns) != len(df.columns):

@@ -29,3 +29,17 @@ def test_merge_cells_keeps_absent_cells(spark):
 def test_bind_positions(spark):
     df = spark.createDataFrame([(1, "a", "b", None)], "_1 long, _2 string, _3 string, _4 string")
     assert bind_positions(df, ["id", "col1", "col2", "col3"]).columns == ["id", "col1", "col2", "col3"]
+
+
+def test_snapshot_then_new_batches_equals_full_history(spark):
+    from logsluice.operators.keyed import snapshot_state, table_state
+
+    path = f"{new_run_dir(spark, 'test_snapshot')}/t"
+    cols = "k string, seq int, v string"
+    write_batch(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], cols), path, 0)
+    write_batch(spark.createDataFrame([("a", 2, "z")], cols), path, 1)
+    assert snapshot_state(spark, path, ["k"], ["seq"]) == 1
+    write_batch(spark.createDataFrame([("b", 3, None), ("c", 1, "w")], cols), path, 2)
+    got = sorted((r["k"], r["v"]) for r in table_state(spark, path, ["k"], ["seq"]).collect())
+    full = sorted((r["k"], r["v"]) for r in newest_per_key(read_batches(spark, path), ["k"], ["seq"]).collect())
+    assert got == full == [("a", "z"), ("b", None), ("c", "w")]
