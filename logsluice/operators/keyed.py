@@ -86,7 +86,8 @@ def snapshot_state(spark: SparkSession, path: str, keys: list[str], order: list[
     batches = read_batches(spark, path)
     upto = batches.agg(F.max(BATCH_COLUMN)).first()[0]
     state = table_state(spark, path, keys, order, upto=upto)
-    state.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/snapshot={upto}")
+    # A snapshot of the same cut already written holds the same state: keep it.
+    state.write.mode("ignore").parquet(f"{path}/{SNAPSHOTS}/snapshot={upto}")
     return upto
 
 
