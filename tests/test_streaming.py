@@ -103,3 +103,32 @@ def test_empty_batches_write_nothing(spark):
     _run(spark, landing, run)
     assert commits.history().select("batch_time").distinct().count() == 1
     assert spark.read.parquet(f"{run}/out").select(F.countDistinct("batch_id")).first()[0] == 1
+
+
+def test_wide_ingest_twice_gives_same_table(spark):
+    from logsluice.operators.access_log import wide_rows
+    from logsluice.operators.keyed import merge_cells
+
+    run = new_run_dir(spark, "test_wide_twice")
+    landing = f"{run}/landing"
+    os.makedirs(landing, exist_ok=True)
+    _land(landing, "msgs-000.parquet", _rows(0, range(0, 10)) + _rows(1, range(0, 4)))
+    _land(landing, "msgs-001.parquet", _rows(0, range(10, 14)) + _rows(0, range(3, 6)))
+    cells = ["topic", "part", "offset", "ifParseNormal", "houseid", "gathertime", "srcip", "destip", "srcport", "desport", "url"]
+
+    def ingest(attempt):
+        commits = CommitLog(spark, f"{run}/commits-{attempt}")
+
+        def upsert(batch, batch_id):
+            write_batch(wide_rows(batch, "g").drop("_seq"), f"{run}/wide", batch_id)
+
+        stream = message_stream(spark, landing, "msgs", max_files_per_trigger=1)
+        positioned_ingest(spark, stream, "g", f"{run}/checkpoint-{attempt}", commits, upsert)
+        return sorted(tuple(r) for r in merge_cells(read_batches(spark, f"{run}/wide"), ["rowkey"], "batch_id", cells).collect())
+
+    first = ingest(1)
+    second = ingest(2)
+    assert first == second
+    assert len(first) == 18
+    flagged = [r for r in first if r[4] == "0"]
+    assert flagged and all(r[5] is None and r[2] is not None for r in flagged)
