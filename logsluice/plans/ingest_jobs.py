@@ -161,6 +161,14 @@ SELECT parts[2] AS orderid, arg_max(parts[1], ("timestamp", "partition", "offset
 FROM p WHERE len(parts) >= 2 GROUP BY parts[2]
 """
 
+# With the whole table in one micro-batch (batch 0).
+ACCESS_LOG_RELAY_BATCHES_SQL = f"""
+WITH p AS ({_access_from(RELAY_GROUP, ACCESS_TOPICS)})
+SELECT CAST(0 AS BIGINT) AS batch_id, "topic", "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(*) AS "read", count(*) FILTER (WHERE valid) AS published
+FROM p GROUP BY ALL
+"""
+
 CHECKPOINTED_BATCH_COUNTS_SQL = """
 SELECT "topic", "partition", count(*) AS messages
 FROM (SELECT DISTINCT "topic", "partition", "offset" FROM access_messages WHERE "topic" = 'weblog') GROUP BY ALL
@@ -191,17 +199,51 @@ def access_log_relay(
     can drop a message published twice after a replay. Returns the published
     messages, one per source message.
     """
+    run = _run_relay(spark, root, group, max_files_per_trigger)
+    published = read_batches(spark, f"{run}/relay_topic")
+    return newest_per_key(published, ["source_topic", "source_partition", "source_offset"], ["batch_id"]).select(
+        "source_topic", "source_partition", "source_offset", "key", "value"
+    )
+
+
+def _run_relay(spark: SparkSession, root: str, group: str, max_files_per_trigger: int | None) -> str:
+    """Run the relay stream; each batch publishes its lines and records per-partition figures."""
     run = new_run_dir(spark, "access_log_relay")
     commits = CommitLog(spark, f"{run}/commits")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(relay_lines(batch, group), f"{run}/relay_topic", batch_id)
+        lines = relay_lines(batch, group).persist()
+        try:
+            write_batch(lines, f"{run}/relay_topic", batch_id)
+            published = lines.groupBy(
+                F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition")
+            ).agg(F.count("*").alias("published"))
+            figures = (
+                batch.groupBy("topic", "partition")
+                .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count("*").alias("read"))
+                .join(published, ["topic", "partition"], "left")
+                .fillna(0, ["published"])
+            )
+            write_batch(figures, f"{run}/batch_figures", batch_id)
+        finally:
+            lines.unpersist()
 
     stream = _resumed_stream(spark, root, ACCESS_TABLE, group, ACCESS_TOPICS, max_files_per_trigger)
     positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, publish)
-    published = read_batches(spark, f"{run}/relay_topic")
-    return newest_per_key(published, ["source_topic", "source_partition", "source_offset"], ["batch_id"]).select(
-        "source_topic", "source_partition", "source_offset", "key", "value"
+    return run
+
+
+def access_log_relay_batches(
+    spark: SparkSession, root: str, group: str = RELAY_GROUP, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per micro-batch and partition of the relay: offset range, messages read and lines published.
+
+    Sizes batches against the trigger interval and shows where unparsable
+    lines were dropped.
+    """
+    run = _run_relay(spark, root, group, max_files_per_trigger)
+    return read_batches(spark, f"{run}/batch_figures").select(
+        "batch_id", "topic", "partition", "from_offset", "until_offset", "read", "published"
     )
 
 
