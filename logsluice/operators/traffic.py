@@ -86,15 +86,17 @@ def url_host_counts(valid: DataFrame) -> DataFrame:
     return lines_and_houses(valid, url_host(F.col("url")), "host")
 
 
-def sessions(events: DataFrame, key: str, gap_seconds: int = 1800) -> DataFrame:
+def sessions(events: DataFrame, key: str, gap_seconds: int = 1800, piece_seconds: int = 300) -> DataFrame:
     """Sessions of each ``key``: a new one starts after more than ``gap_seconds`` of silence.
 
-    First pass: sessionize within (key, time piece), so a key's lines are
-    spread over many tasks. Second pass: stitch the pieces' sessions, which
-    are far fewer than lines, with the same rule on (start, end) pairs.
+    First pass: sessionize within (key, time piece of ``piece_seconds``), so
+    even a key with a third of all lines is spread over many tasks, each
+    sorting at most one piece of it. Second pass: stitch the pieces' sessions,
+    at most a few per piece and key, with the same rule on (start, end) pairs.
     """
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    e = events.select(key, "timestamp").withColumn("_piece", utc_hour(F.col("timestamp")))
+    piece = F.floor(F.unix_micros(F.col("timestamp")) / F.lit(piece_seconds * 1_000_000))
+    e = events.select(key, "timestamp").withColumn("_piece", piece)
     w1 = Window.partitionBy(key, "_piece").orderBy("timestamp")
     first = (
         e.withColumn("_prev", F.lag("timestamp").over(w1))
