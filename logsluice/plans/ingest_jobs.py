@@ -400,7 +400,15 @@ def transactional_load(
             return stored.select("topic", "partition", F.col("stored").alias("position"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = drop_committed(distinct_messages(batch), ledger_positions())
+        fresh = drop_committed(distinct_messages(batch), ledger_positions()).persist()
+        try:
+            if not fresh.isEmpty():
+                write_batch(ledger_rows(fresh), ledger, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def ledger_rows(fresh: DataFrame) -> DataFrame:
+        """Loaded rows, quarantined messages and new partition offsets of one batch, as one ledger batch."""
         pairs = strict_pairs(fresh)
         rows = pairs.select(
             F.lit("row").alias("kind"), *ENVELOPE_KEY, "name", "id", F.lit(None).cast("string").alias("reason"),
@@ -415,7 +423,7 @@ def transactional_load(
             F.lit(None).cast("int").alias("id"), F.lit(None).cast("string").alias("reason"),
             F.lit(None).cast("string").alias("value"),
         )
-        write_batch(rows.unionByName(bad).unionByName(offsets), ledger, batch_id)
+        return rows.unionByName(bad).unionByName(offsets)
 
     starts = stored.withColumnRenamed("stored", "_stored")
     stream = (
