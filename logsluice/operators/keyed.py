@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
@@ -35,9 +36,19 @@ def write_batch(
     )
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All batches of a keyed table (with their ``batch_id``)."""
-    return spark.read.format(fmt).load(path)
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", like: DataFrame | None = None) -> DataFrame:
+    """All batches of a keyed table (with their ``batch_id``).
+
+    ``like`` is what a batch written to the table looks like (typically the
+    writer applied to an empty input); when nothing has been written yet, an
+    empty table of that shape is returned instead of failing.
+    """
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException:
+        if like is None:
+            raise
+        return spark.createDataFrame([], like.schema.add(BATCH_COLUMN, T.LongType()))
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:

@@ -134,6 +134,11 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_requests")
 
 
+def _no_requests(spark: SparkSession) -> DataFrame:
+    """An empty batch of requests: writers applied to it give the shape of what they write."""
+    return spark.createDataFrame([], DOC_REQUESTS)
+
+
 def _request_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return table_stream(spark, root, "doc_requests", DOC_REQUESTS, max_files_per_trigger)
 
@@ -327,7 +332,8 @@ def stream_doc_append(spark: SparkSession, root: str, name: str = "misc") -> Dat
         write_batch(_map_documents(D.collection(batch, name), run_id), f"{run}/{name}", batch_id)
 
     run = _stream_batches(spark, root, "stream_doc_append", write)
-    return newest_per_key(read_batches(spark, f"{run}/{name}"), ["id"], ["batch_id"]).select(
+    like = _map_documents(_no_requests(spark), run_id)
+    return newest_per_key(read_batches(spark, f"{run}/{name}", like=like), ["id"], ["batch_id"]).select(
         "id", "request_id", "fields"
     )
 
@@ -343,7 +349,8 @@ def stream_doc_upsert(
         write_batch(accepted.select("id", "request_id", "written_at", "fields"), f"{run}/{name}", batch_id)
 
     run = _stream_batches(spark, root, "stream_doc_upsert", write, max_files_per_trigger)
-    return D.replace_documents(read_batches(spark, f"{run}/{name}"))
+    like = D.keyed_by_field(_no_requests(spark), field)[0].select("id", "request_id", "written_at", "fields")
+    return D.replace_documents(read_batches(spark, f"{run}/{name}", like=like))
 
 
 def stream_doc_json(spark: SparkSession, root: str) -> DataFrame:
@@ -360,7 +367,7 @@ def stream_doc_json(spark: SparkSession, root: str) -> DataFrame:
         )
 
     run = _stream_batches(spark, root, "stream_doc_json", write)
-    written = read_batches(spark, f"{run}/collections")
+    written = read_batches(spark, f"{run}/collections", like=_no_requests(spark).select("request_id", "collection", "body"))
     return newest_per_key(written, ["request_id"], ["batch_id"]).select("request_id", "collection", "body")
 
 
@@ -373,7 +380,8 @@ def stream_doc_route(spark: SparkSession, root: str, name: str = "media", field:
         write_batch(_route_rows(routed), f"{run}/collections", batch_id, partition_by=["target"])
 
     run = _stream_batches(spark, root, "stream_doc_route", write)
-    written = read_batches(spark, f"{run}/collections")
+    like = _route_rows(D.routed(_object_requests(_no_requests(spark)), field, ROUTE_PREFIX)[0])
+    written = read_batches(spark, f"{run}/collections", like=like)
     return newest_per_key(written, ["request_id"], ["batch_id"]).select("request_id", "target", "title", "year")
 
 
@@ -392,4 +400,5 @@ def stream_doc_meta(
         write_batch(_meta_rows(accepted), f"{run}/{name}", batch_id)
 
     run = _stream_batches(spark, root, "stream_doc_meta", write, max_files_per_trigger)
-    return D.live_versions(read_batches(spark, f"{run}/{name}"), as_of)
+    like = _meta_rows(D.with_meta(_no_requests(spark))[0])
+    return D.live_versions(read_batches(spark, f"{run}/{name}", like=like), as_of)

@@ -28,7 +28,7 @@ from logsluice.operators.access_log import (
 from logsluice.operators.keyed import merge_cells, newest_per_key, read_batches, write_batch
 from logsluice.operators.pairs import strict_pairs, text_pairs
 from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS, ORDER_TABLE
-from logsluice.schemas import ACCESS_LOG_COLUMNS
+from logsluice.schemas import ACCESS_LOG_COLUMNS, ENVELOPE
 from logsluice.sources.streams import message_stream
 from logsluice.sources.tables import MESSAGE_KEY, distinct_messages, read_messages, read_table
 from logsluice.streaming.runner import CommitLog, drain, drop_committed, positioned_ingest
@@ -175,6 +175,11 @@ FROM (SELECT DISTINCT "topic", "partition", "offset" FROM access_messages WHERE
 """
 
 
+def _no_messages(spark: SparkSession) -> DataFrame:
+    """An empty batch of messages: writers applied to it give the shape of what they write."""
+    return spark.createDataFrame([], ENVELOPE)
+
+
 def _starts(spark: SparkSession, root: str, group: str, topics: list[str]) -> DataFrame:
     """Repaired start offsets of a group over the newest bounds capture of its topics."""
     return off.start_positions(
@@ -200,7 +205,7 @@ def access_log_relay(
     messages, one per source message.
     """
     run = _run_relay(spark, root, group, max_files_per_trigger)
-    published = read_batches(spark, f"{run}/relay_topic")
+    published = read_batches(spark, f"{run}/relay_topic", like=relay_lines(_no_messages(spark), group))
     return newest_per_key(published, ["source_topic", "source_partition", "source_offset"], ["batch_id"]).select(
         "source_topic", "source_partition", "source_offset", "key", "value"
     )
@@ -215,16 +220,7 @@ def _run_relay(spark: SparkSession, root: str, group: str, max_files_per_trigger
         lines = relay_lines(batch, group).persist()
         try:
             write_batch(lines, f"{run}/relay_topic", batch_id)
-            published = lines.groupBy(
-                F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition")
-            ).agg(F.count("*").alias("published"))
-            figures = (
-                batch.groupBy("topic", "partition")
-                .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count("*").alias("read"))
-                .join(published, ["topic", "partition"], "left")
-                .fillna(0, ["published"])
-            )
-            write_batch(figures, f"{run}/batch_figures", batch_id)
+            write_batch(_relay_figures(batch, lines), f"{run}/batch_figures", batch_id)
         finally:
             lines.unpersist()
 
@@ -233,6 +229,19 @@ def _run_relay(spark: SparkSession, root: str, group: str, max_files_per_trigger
     return run
 
 
+def _relay_figures(batch: DataFrame, lines: DataFrame) -> DataFrame:
+    """Offset range, messages read and lines published per partition of one relay batch."""
+    published = lines.groupBy(
+        F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition")
+    ).agg(F.count("*").alias("published"))
+    return (
+        batch.groupBy("topic", "partition")
+        .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count("*").alias("read"))
+        .join(published, ["topic", "partition"], "left")
+        .fillna(0, ["published"])
+    )
+
+
 def access_log_relay_batches(
     spark: SparkSession, root: str, group: str = RELAY_GROUP, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -242,14 +251,17 @@ def access_log_relay_batches(
     lines were dropped.
     """
     run = _run_relay(spark, root, group, max_files_per_trigger)
-    return read_batches(spark, f"{run}/batch_figures").select(
+    empty = _no_messages(spark)
+    like = _relay_figures(empty, relay_lines(empty, group))
+    return read_batches(spark, f"{run}/batch_figures", like=like).select(
         "batch_id", "topic", "partition", "from_offset", "until_offset", "read", "published"
     )
 
 
 def _wide_table(spark: SparkSession, path: str) -> DataFrame:
     """State of the wide table: per row key, each cell's newest non-null value."""
-    return merge_cells(read_batches(spark, path), ["rowkey"], "batch_id", WIDE_CELLS)
+    like = wide_rows(_no_messages(spark), WIDE_GROUP).drop("_seq")
+    return merge_cells(read_batches(spark, path, like=like), ["rowkey"], "batch_id", WIDE_CELLS)
 
 
 def access_log_wide_ingest(
@@ -290,7 +302,8 @@ def _doc_ingest(spark: SparkSession, root: str, group: str, job: str, shape) ->
 def access_log_doc_ingest(spark: SparkSession, root: str, group: str = DOC_GROUP) -> DataFrame:
     """Ingest access-log messages as log documents keyed by message id, with batch range fields."""
     run = _doc_ingest(spark, root, group, "access_log_doc_ingest", lambda d: d)
-    docs = newest_per_key(read_batches(spark, f"{run}/collection"), ["id"], ["batch_id"])
+    like = log_documents(attach_batch_range(_no_messages(spark)), group)
+    docs = newest_per_key(read_batches(spark, f"{run}/collection", like=like), ["id"], ["batch_id"])
     return docs.select(
         "id", "topic", "partition", "from", "offset", "cnt", "ifParseNormal", *ACCESS_LOG_COLUMNS
     )
@@ -299,7 +312,8 @@ def access_log_doc_ingest(spark: SparkSession, root: str, group: str = DOC_GROUP
 def access_log_map_ingest(spark: SparkSession, root: str, group: str = DOC_GROUP) -> DataFrame:
     """Ingest access-log messages as field-map documents (names ``part`` and ``desport``)."""
     run = _doc_ingest(spark, root, group, "access_log_map_ingest", document_maps)
-    return newest_per_key(read_batches(spark, f"{run}/collection"), ["id"], ["batch_id"]).select("id", "doc")
+    like = document_maps(log_documents(attach_batch_range(_no_messages(spark)), group))
+    return newest_per_key(read_batches(spark, f"{run}/collection", like=like), ["id"], ["batch_id"]).select("id", "doc")
 
 
 ARCHIVE_SCHEMA = T.StructType(
@@ -347,6 +361,13 @@ def access_log_orc_archive(spark: SparkSession, root: str) -> DataFrame:
     return archived.select(*ENVELOPE_KEY, "dayid", "hourid", *ACCESS_LOG_COLUMNS)
 
 
+def _order_rows(pairs: DataFrame) -> DataFrame:
+    """Well-formed pairs as order rows with the order that decides between rewrites."""
+    return pairs.where(F.col("reason").isNull()).select(
+        F.col("id_text").alias("orderid"), "name", "timestamp", "partition", "offset"
+    )
+
+
 def order_pair_upsert(
     spark: SparkSession, root: str, group: str = ORDER_UPSERT_GROUP, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -362,19 +383,35 @@ def order_pair_upsert(
         pairs = text_pairs(batch).persist()
         try:
             write_batch(pairs.where(F.col("reason").isNotNull()).select(*ENVELOPE_KEY, "value", "reason"), f"{run}/quarantine", batch_id)
-            rows = pairs.where(F.col("reason").isNull()).select(
-                F.col("id_text").alias("orderid"), "name", "timestamp", "partition", "offset"
-            )
-            write_batch(rows, f"{run}/orders", batch_id)
+            write_batch(_order_rows(pairs), f"{run}/orders", batch_id)
         finally:
             pairs.unpersist()
 
     stream = _resumed_stream(spark, root, ORDER_TABLE, group, ["orders"], max_files_per_trigger)
     positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, upsert)
-    orders = read_batches(spark, f"{run}/orders")
+    orders = read_batches(spark, f"{run}/orders", like=_order_rows(text_pairs(_no_messages(spark))))
     return newest_per_key(orders, ["orderid"], ["timestamp", "partition", "offset"]).select("orderid", "name")
 
 
+def _ledger_rows(fresh: DataFrame) -> DataFrame:
+    """Loaded rows, quarantined messages and new partition offsets of one batch, as one ledger batch."""
+    pairs = strict_pairs(fresh)
+    rows = pairs.select(
+        F.lit("row").alias("kind"), *ENVELOPE_KEY, "name", "id", F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("value"),
+    ).where(F.col("reason").isNull() & F.col("id").isNotNull())
+    bad = pairs.where(F.col("reason").isNotNull()).select(
+        F.lit("quarantine").alias("kind"), *ENVELOPE_KEY, F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("int").alias("id"), "reason", "value",
+    )
+    offsets = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
+        F.lit("offset").alias("kind"), "topic", "partition", "offset", F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("int").alias("id"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("value"),
+    )
+    return rows.unionByName(bad).unionByName(offsets)
+
+
 def transactional_load(
     spark: SparkSession, root: str, group: str, topic: str = "orders", max_files_per_trigger: int | None = None
 ) -> str:
@@ -403,28 +440,10 @@ def transactional_load(
         fresh = drop_committed(distinct_messages(batch), ledger_positions()).persist()
         try:
             if not fresh.isEmpty():
-                write_batch(ledger_rows(fresh), ledger, batch_id)
+                write_batch(_ledger_rows(fresh), ledger, batch_id)
         finally:
             fresh.unpersist()
 
-    def ledger_rows(fresh: DataFrame) -> DataFrame:
-        """Loaded rows, quarantined messages and new partition offsets of one batch, as one ledger batch."""
-        pairs = strict_pairs(fresh)
-        rows = pairs.select(
-            F.lit("row").alias("kind"), *ENVELOPE_KEY, "name", "id", F.lit(None).cast("string").alias("reason"),
-            F.lit(None).cast("string").alias("value"),
-        ).where(F.col("reason").isNull() & F.col("id").isNotNull())
-        bad = pairs.where(F.col("reason").isNotNull()).select(
-            F.lit("quarantine").alias("kind"), *ENVELOPE_KEY, F.lit(None).cast("string").alias("name"),
-            F.lit(None).cast("int").alias("id"), "reason", "value",
-        )
-        offsets = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
-            F.lit("offset").alias("kind"), "topic", "partition", "offset", F.lit(None).cast("string").alias("name"),
-            F.lit(None).cast("int").alias("id"), F.lit(None).cast("string").alias("reason"),
-            F.lit(None).cast("string").alias("value"),
-        )
-        return rows.unionByName(bad).unionByName(offsets)
-
     starts = stored.withColumnRenamed("stored", "_stored")
     stream = (
         message_stream(spark, root, ORDER_TABLE, [topic], max_files_per_trigger=max_files_per_trigger)
@@ -441,13 +460,14 @@ def order_pair_transactional_load(
 ) -> DataFrame:
     """Loaded pairs of a transactional load: rows and offsets committed together, exactly once."""
     ledger = transactional_load(spark, root, group, max_files_per_trigger=max_files_per_trigger)
-    return read_batches(spark, ledger).where(F.col("kind") == "row").select(*ENVELOPE_KEY, "name", "id")
+    rows = read_batches(spark, ledger, like=_ledger_rows(_no_messages(spark))).where(F.col("kind") == "row")
+    return rows.select(*ENVELOPE_KEY, "name", "id")
 
 
 def order_pair_batched_load(spark: SparkSession, root: str, group: str = ORDER_BATCH_GROUP) -> DataFrame:
     """Pairs loaded in batched inserts with their source partition; offsets stored with the data."""
     ledger = transactional_load(spark, root, group)
-    rows = read_batches(spark, ledger).where(F.col("kind") == "row")
+    rows = read_batches(spark, ledger, like=_ledger_rows(_no_messages(spark))).where(F.col("kind") == "row")
     return rows.select(F.col("partition").alias("tpartition"), "offset", "name", "id")
 
 
@@ -468,15 +488,18 @@ def checkpointed_batch_counts(
     run = new_run_dir(spark, "checkpointed_batch_counts")
     commits = CommitLog(spark, f"{run}/commits")
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("topic", "partition").agg(F.count("*").alias("messages")).withColumn(
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("topic", "partition").agg(F.count("*").alias("messages")).withColumn(
             "batch_time", F.current_timestamp()
         )
-        write_batch(counts, f"{run}/batch_counts", batch_id)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        write_batch(counts(batch), f"{run}/batch_counts", batch_id)
 
     for stop_after in (first_run_batches, None):
         stream = message_stream(spark, root, ACCESS_TABLE, ["weblog"], max_files_per_trigger=max_files_per_trigger)
         positioned_ingest(spark, stream, group, f"{run}/checkpoint", commits, record, stop_after_batches=stop_after)
-    return read_batches(spark, f"{run}/batch_counts").groupBy("topic", "partition").agg(
+    like = counts(_no_messages(spark))
+    return read_batches(spark, f"{run}/batch_counts", like=like).groupBy("topic", "partition").agg(
         F.sum("messages").alias("messages")
     )

@@ -14,6 +14,7 @@ from logsluice.config import new_run_dir
 from logsluice.operators import words as W
 from logsluice.operators.keyed import newest_per_key, read_batches, write_batch
 from logsluice.plans.common import WORD_TABLE
+from logsluice.schemas import ENVELOPE
 from logsluice.sources.streams import message_stream
 from logsluice.sources.tables import MESSAGE_KEY, read_messages
 from logsluice.streaming.runner import CommitLog, drain, positioned_ingest
@@ -63,6 +64,11 @@ FROM w GROUP BY ALL
 """
 
 
+def _no_messages(spark: SparkSession) -> DataFrame:
+    """An empty batch of messages: writers applied to it give the shape of what they write."""
+    return spark.createDataFrame([], ENVELOPE)
+
+
 def _word_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return message_stream(spark, root, WORD_TABLE, max_files_per_trigger=max_files_per_trigger)
 
@@ -86,7 +92,7 @@ def batch_word_count(
     stream = _word_stream(spark, root, max_files_per_trigger)
     positioned_ingest(spark, stream, WORD_GROUP, f"{run}/checkpoint", commits, write)
     return (
-        read_batches(spark, f"{run}/counts")
+        read_batches(spark, f"{run}/counts", like=W.tumbling_counts(W.words(_no_messages(spark)), interval_seconds))
         .groupBy("window_start", "window_end", "word")
         .agg(F.sum("count").alias("count"))
     )
@@ -106,7 +112,8 @@ def running_word_totals(spark: SparkSession, root: str, max_files_per_trigger: i
         write_batch(batch, f"{run}/totals", batch_id)
 
     drain(totals.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint")
-    return newest_per_key(read_batches(spark, f"{run}/totals"), ["word"], ["batch_id"]).select("word", "count")
+    like = W.word_totals(W.words(_no_messages(spark)))
+    return newest_per_key(read_batches(spark, f"{run}/totals", like=like), ["word"], ["batch_id"]).select("word", "count")
 
 
 def sliding_word_count(
@@ -140,7 +147,8 @@ def sliding_word_count(
         write_batch(batch, f"{run}/panes", batch_id)
 
     drain(panes.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint/{WORD_GROUP}")
-    stored = newest_per_key(read_batches(spark, f"{run}/panes"), ["pane", "word"], ["batch_id"])
+    like = W.pane_counts(W.words(_no_messages(spark)), slide_seconds)
+    stored = newest_per_key(read_batches(spark, f"{run}/panes", like=like), ["pane", "word"], ["batch_id"])
     return W.sliding_from_panes(stored.select("pane", "word", "count"), window_seconds, slide_seconds)
 
 
