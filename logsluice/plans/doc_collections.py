@@ -261,8 +261,9 @@ def doc_upsert(spark: SparkSession, root: str, name: str = "trips", field: str =
     run = new_run_dir(spark, "doc_upsert")
     accepted, rejected = D.keyed_by_field(D.collection(_requests(spark, root), name), field)
     rejected.select("request_id", "reason").write.parquet(f"{run}/rejected")
-    write_batch(accepted.select("id", "request_id", "written_at", "fields"), f"{run}/{name}", 0)
-    return D.replace_documents(read_batches(spark, f"{run}/{name}"))
+    docs = accepted.select("id", "request_id", "written_at", "fields")
+    write_batch(docs, f"{run}/{name}", 0)
+    return D.replace_documents(read_batches(spark, f"{run}/{name}", like=docs))
 
 
 def doc_write_json(spark: SparkSession, root: str) -> DataFrame:

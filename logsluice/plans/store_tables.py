@@ -60,7 +60,9 @@ def company_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     changes = read_table(spark, root, "company_records").select("areacode", "code", "companyname", "updated_at", "record_id")
     for _ in range(2):
         write_batch(changes, path, 0)
-    state = newest_per_key(read_batches(spark, path).drop("batch_id"), ["areacode", "code"], ["updated_at", "record_id"])
+    state = newest_per_key(
+        read_batches(spark, path, like=changes).drop("batch_id"), ["areacode", "code"], ["updated_at", "record_id"]
+    )
     return state.select("areacode", "code", "companyname")
 
 
@@ -68,8 +70,9 @@ def positional_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Save untyped company tuples by binding positions to column names, keyed by ``id``."""
     path = f"{new_run_dir(spark, 'positional_table_upsert')}/records"
     tuples = read_table(spark, root, "company_records").select("record_id", "areacode", "code", "companyname")
-    write_batch(bind_positions(tuples, POSITIONAL_COLUMNS), path, 0)
-    state = newest_per_key(read_batches(spark, path), ["id"], ["batch_id"])
+    rows = bind_positions(tuples, POSITIONAL_COLUMNS)
+    write_batch(rows, path, 0)
+    state = newest_per_key(read_batches(spark, path, like=rows), ["id"], ["batch_id"])
     return state.select(*POSITIONAL_COLUMNS)
 
 

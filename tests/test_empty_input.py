@@ -49,3 +49,15 @@ def empty_root(spark, sf001):
 )
 def test_empty_topic_gives_empty_result(spark, empty_root, job):
     assert job(spark, empty_root).count() == 0
+
+
+def test_keyed_batch_writers_on_empty_tables(spark, empty_root, sf001):
+    from logsluice.plans import store_tables
+
+    folder = empty_root
+    for name in ["company_records"]:
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        pq.write_table(table.slice(0, 0), os.path.join(folder, f"{name}.parquet"))
+    assert store_tables.company_table_upsert(spark, folder).count() == 0
+    assert store_tables.positional_table_upsert(spark, folder).count() == 0
+    assert doc_collections.doc_upsert(spark, folder).count() == 0
