@@ -110,7 +110,10 @@ class CommitLog:
 def drop_committed(batch: DataFrame, positions: DataFrame) -> DataFrame:
     """Drop messages below the group's committed position (already processed by an earlier batch).
 
-    ``positions`` has one row per topic partition, so it is broadcast.
+    A partition's offsets must reach the stream in increasing order across
+    batches, as a broker delivers them (for a landing folder: files land in
+    offset order). ``positions`` has one row per topic partition, so it is
+    broadcast.
     """
     return (
         batch.join(F.broadcast(positions), ["topic", "partition"], "left")

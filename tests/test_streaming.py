@@ -30,6 +30,10 @@ def _land(folder, name, rows):
     cols = list(zip(*rows))
     table = pa.table({f.name: list(c) for f, c in zip(SCHEMA, cols)}, schema=SCHEMA)
     pq.write_table(table, f"{folder}/{name}")
+    # Files land in name order, a second apart, as a topic delivers its offsets in order.
+    landed = sorted(os.listdir(folder))
+    stamp = 1_700_000_000 + landed.index(name)
+    os.utime(f"{folder}/{name}", (stamp, stamp))
 
 
 def _rows(partition, offsets):
