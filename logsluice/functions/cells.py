@@ -27,6 +27,6 @@ def cell_int_text(value: Column, width: int) -> Column:
     decoded as UTF-8 text.
     """
     text = cell_text(value)
-    is_decimal = F.coalesce(text.rlike(r"^-?[0-9]+$"), F.lit(False))
+    is_decimal = F.coalesce(text.rlike(r"^-?[0-9]+\z"), F.lit(False))
     binary_int = (~is_decimal) & (F.octet_length(value) == F.lit(width))
     return F.when(binary_int, _big_endian_signed(value, width).cast("string")).otherwise(text)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strict_int_text(text: Column) -> Column:

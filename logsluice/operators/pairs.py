@@ -16,7 +16,7 @@ from logsluice.functions.numbers import strict_int
 
 def split_pair(messages: DataFrame) -> DataFrame:
     """Add ``name``, ``id_text`` and ``pair_ok`` (null-safe) to each message."""
-    parts = F.split(F.regexp_replace(F.col("value"), ",+$", ""), ",", -1)
+    parts = F.split(F.regexp_replace(F.col("value"), r",+\z", ""), ",", -1)
     return (
         messages.withColumn("_pp", parts)
         .withColumn("pair_ok", F.coalesce(F.size("_pp") >= 2, F.lit(False)))

@@ -31,7 +31,7 @@ from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS, ORDER_TABLE
 from logsluice.schemas import ACCESS_LOG_COLUMNS, ENVELOPE
 from logsluice.sources.streams import message_stream
 from logsluice.sources.tables import MESSAGE_KEY, distinct_messages, read_messages, read_table
-from logsluice.streaming.runner import CommitLog, drain, drop_committed, positioned_ingest
+from logsluice.streaming.runner import CommitLog, drain, positioned_ingest
 
 RELAY_GROUP = "relay-main"
 WIDE_GROUP = "wide-ingest"
@@ -428,16 +428,18 @@ def transactional_load(
     ledger = f"{run}/ledger"
     stored = off.group_positions(read_table(spark, root, "consumer_offsets"), group, [topic])
 
-    def ledger_positions() -> DataFrame:
+    def not_loaded(batch: DataFrame, batch_id: int) -> DataFrame:
+        """Messages that no earlier ledger batch holds as a row or in quarantine, in whatever order they arrive."""
         try:
-            done = read_batches(spark, ledger).where(F.col("kind") == "offset")
-            return done.groupBy("topic", "partition").agg(F.max("offset").alias("position"))
+            done = read_batches(spark, ledger).where((F.col("kind") != "offset") & (F.col("batch_id") < batch_id))
         except AnalysisException:
-            # No ledger batch committed yet: start from the group's stored offsets.
-            return stored.select("topic", "partition", F.col("stored").alias("position"))
+            return batch  # no ledger batch committed yet
+        lowest, highest = batch.agg(F.min("offset"), F.max("offset")).first()
+        done = done.where(F.col("offset").between(F.lit(lowest), F.lit(highest)))
+        return batch.join(done.select(*ENVELOPE_KEY), ENVELOPE_KEY, "left_anti")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = drop_committed(distinct_messages(batch), ledger_positions()).persist()
+        fresh = not_loaded(distinct_messages(batch), batch_id).persist()
         try:
             if not fresh.isEmpty():
                 write_batch(_ledger_rows(fresh), ledger, batch_id)

@@ -25,13 +25,13 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` from folder ``root``.
 
-    Files named ``name.parquet`` or ``name-*.parquet`` are picked up, so new
-    files landing beside the table join the stream.
+    The table is a file or a folder of part files, ``name.parquet``. Files or
+    folders named ``name-*.parquet`` beside it join the stream as they land.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root}/{name}{{.parquet,-*.parquet}}")
 
 
 def message_stream(

@@ -33,10 +33,13 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int | None
     neither loses nor repeats input.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_seconds)
+    ended = query.awaitTermination(timeout_seconds)
     error = query.exception()
     if error is not None:
         raise error
+    if timeout_seconds is not None and not ended:
+        query.stop()
+        raise TimeoutError(f"input left after {timeout_seconds} seconds; run again to go on from {checkpoint}")
     return query
 
 
@@ -59,6 +62,8 @@ def run_some_batches(
             if progress is not None and progress["batchId"] >= batches - 1:
                 break
             time.sleep(0.2)
+        else:
+            raise TimeoutError(f"fewer than {batches} batches in {timeout_seconds} seconds")
     finally:
         query.stop()
     return query
@@ -87,8 +92,42 @@ class CommitLog:
             F.current_timestamp().alias("batch_time"),
             F.lit(metadata).cast("string").alias("metadata"),
         )
+        processed = batch.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("block")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets")
+        )
+        write_batch(processed.withColumn("group_id", F.lit(group)), f"{self.path}-processed", batch_id)
         write_batch(rows, self.path, batch_id)
 
+    def unprocessed(self, batch: DataFrame, group: str, batch_id: int) -> DataFrame:
+        """The messages of ``batch`` that no earlier batch of the group has processed.
+
+        Offsets may reach the stream in any order. Processed offsets are kept as
+        one bit each, in blocks of 32,768, and only the blocks within the
+        batch's own range are read.
+        """
+        block, bit = F.bitmap_bucket_number("offset"), F.bitmap_bit_position("offset")
+        lowest, highest = batch.agg(F.min(block), F.max(block)).first()
+        try:
+            earlier = read_batches(self.spark, f"{self.path}-processed")
+        except AnalysisException:
+            return batch
+        earlier = (
+            earlier.where((F.col("batch_id") < batch_id) & (F.col("group_id") == group))
+            .where(F.col("block").between(F.lit(lowest), F.lit(highest)))
+            .groupBy("topic", "partition", "block")
+            .agg(F.bitmap_or_agg("offsets").alias("offsets"))
+        )
+        byte = F.conv(F.hex(F.expr("substring(offsets, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+        done = F.expr("shiftright(byte, int(bit % 8)) & 1") == 1
+        return (
+            batch.withColumn("block", block)
+            .withColumn("bit", bit)
+            .join(earlier, ["topic", "partition", "block"], "left")
+            .withColumn("byte", byte)
+            .where(~F.coalesce(done, F.lit(False)))
+            .select(*batch.columns)
+        )
+
     def history(self) -> DataFrame:
         """Every stored commit."""
         try:
@@ -107,21 +146,6 @@ class CommitLog:
         return newest_commits(self.history())
 
 
-def drop_committed(batch: DataFrame, positions: DataFrame) -> DataFrame:
-    """Drop messages below the group's committed position (already processed by an earlier batch).
-
-    A partition's offsets must reach the stream in increasing order across
-    batches, as a broker delivers them (for a landing folder: files land in
-    offset order). ``positions`` has one row per topic partition, so it is
-    broadcast.
-    """
-    return (
-        batch.join(F.broadcast(positions), ["topic", "partition"], "left")
-        .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-        .drop("position")
-    )
-
-
 def positioned_ingest(
     spark: SparkSession,
     stream: DataFrame,
@@ -141,7 +165,7 @@ def positioned_ingest(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = drop_committed(distinct_messages(batch), commits.positions(group)).persist()
+        fresh = commits.unprocessed(distinct_messages(batch), group, batch_id).persist()
         try:
             if fresh.isEmpty():
                 return

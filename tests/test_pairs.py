@@ -67,3 +67,9 @@ def test_replayed_pairs(spark):
     assert loaded == [(0, "a", 1), (1, "b", 2), (2, "c", 1)]
     positions = ledger.where("kind = 'offset'").groupBy("partition").agg(F.max("offset")).collect()
     assert [tuple(r) for r in positions] == [(0, 3)]
+
+
+def test_line_breaks_are_part_of_an_id(spark):
+    rows = spark.createDataFrame([("a,3,\r",), ("a,3\n",), ("a,3",), ("a,3,,",)], "value string")
+    assert [r["id_text"] for r in text_pairs(rows).collect()] == ["3", "3\n", "3", "3"]
+    assert [r["id"] for r in strict_pairs(rows).collect()] == [3, None, 3, 3]

@@ -28,8 +28,8 @@ def landing(spark, sf001):
         for i in range(3):
             path = os.path.join(folder, f"{name}-{i}.parquet")
             pq.write_table(table.slice(i * step, step), path)
-            # The three files land in order, a second apart, as a topic delivers its offsets in order.
-            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+            # The last file lands first, so lower offsets arrive after higher ones.
+            os.utime(path, (1_700_000_000 - i, 1_700_000_000 - i))
     for name in WHOLE:
         pq.write_table(pq.read_table(os.path.join(sf001, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
     return folder

@@ -136,3 +136,30 @@ def test_wide_ingest_twice_gives_same_table(spark):
     assert len(first) == 18
     flagged = [r for r in first if r[4] == "0"]
     assert flagged and all(r[5] is None and r[2] is not None for r in flagged)
+
+
+def test_offsets_landing_in_reverse_order_are_all_processed_once(spark):
+    run = new_run_dir(spark, "test_late_offsets")
+    landing = f"{run}/landing".removeprefix("file://").removeprefix("file:")
+    os.makedirs(landing, exist_ok=True)
+    expected = set()
+    for k, offsets in enumerate([range(40_000, 40_010), range(20, 30), range(5, 25)]):
+        pq.write_table(
+            pa.table({f.name: list(c) for f, c in zip(SCHEMA, zip(*_rows(0, offsets)))}, schema=SCHEMA),
+            f"{landing}/msgs-{9 - k}.parquet",
+        )
+        os.utime(f"{landing}/msgs-{9 - k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+        expected |= {(0, o) for o in offsets if o % 7}
+    _run(spark, landing, run)
+    assert sorted(_published(spark, run)) == sorted(expected)
+
+
+def test_a_stream_reads_a_folder_of_part_files_and_no_look_alike(spark):
+    run = new_run_dir(spark, "test_layouts")
+    rows = spark.createDataFrame(_rows(0, range(30)), "topic string, partition int, offset long, key string, value string, timestamp timestamp")
+    rows.repartition(3).write.parquet(f"{run}/msgs.parquet")
+    rows.write.parquet(f"{run}/msgs_backup.parquet")
+    rows.limit(2).coalesce(1).write.parquet(f"{run}/msgs-001.parquet")
+    commits = _run(spark, run, f"{run}/work")
+    assert commits.positions("g").first()["position"] == 30
+    assert len(_published(spark, f"{run}/work")) == len([o for o in range(30) if o % 7])
