@@ -166,7 +166,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
             )
 
     text = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    hashed = text.join(members, "doc_id").mapInArrow(
+    # The members of groups grow with the corpus, so neither side is ever broadcast.
+    hashed = text.join(members.hint("shuffle_merge"), "doc_id").mapInArrow(
         sets, "doc_id long, cluster long, blocks int, codes binary, registers binary"
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
