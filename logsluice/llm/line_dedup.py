@@ -69,8 +69,9 @@ def drop_widespread_lines(
     kept = F.when(F.col("wide").isNull(), all_lines).otherwise(
         F.filter(all_lines, lambda line: ~F.coalesce(F.array_contains("wide", _line_hash(line)), F.lit(False)))
     )
+    # Documents with such lines grow with the corpus, so they are never broadcast.
     return (
-        rows.join(stored(found, "documents_with_wide_lines"), "doc_id", "left")
+        rows.join(stored(found, "documents_with_wide_lines").hint("shuffle_merge"), "doc_id", "left")
         .select("doc_id", F.size(all_lines).alias("before"), kept.alias("kept"), F.col("text").isNull().alias("empty"))
         .select(
             "doc_id",
