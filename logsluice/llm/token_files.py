@@ -104,10 +104,12 @@ def write_token_files(
     return docs.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def read_token_files(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records of an index, in the order of its rows: (doc_id, file, first_token, ids).
+def read_token_files(index: DataFrame, folder: str, with_ids: bool = True) -> DataFrame:
+    """Read the records of an index, in the order of its rows.
 
-    Every checksum is verified. The index may be filtered, split or shuffled first.
+    Returns (doc_id, file, first_token, n_tokens, ids_crc32, ids); the checksum is that
+    of the ids as unsigned 32-bit numbers. Without ``with_ids``, ids are null. Every
+    stored checksum is verified. The index may be filtered, split or shuffled first.
     """
 
     def read(batches):
@@ -116,25 +118,27 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                columns = [part.column(c).to_pylist() for c in ("file", "position", "size")]
-                found = []
-                for file, position, size in zip(*columns):
+                names, crcs, lists = [], [], []
+                for file, position, size in zip(*(part.column(c).to_pylist() for c in ("file", "position", "size"))):
                     if file != name:
                         name, source = file, system.open_input_file(f"{root}/{file}")
                     source.seek(position)
-                    found.append(unframe(source.read(size)))
-                yield pa.record_batch(
-                    [
-                        pa.array([doc_id for doc_id, _ in found], pa.int64()),
-                        part.column("file"),
-                        part.column("first_token"),
-                        pa.array([ids.astype(np.int32) for _, ids in found], pa.list_(pa.int32())),
-                    ],
-                    ["doc_id", "file", "first_token", "ids"],
-                )
+                    doc_id, ids = unframe(source.read(size))
+                    names.append((doc_id, len(ids)))
+                    crcs.append(zlib.crc32(ids))
+                    lists.append(ids.astype(np.int32) if with_ids else None)
+                columns = [
+                    pa.array([doc_id for doc_id, _ in names], pa.int64()),
+                    part.column("file"),
+                    part.column("first_token"),
+                    pa.array([n for _, n in names], pa.int64()),
+                    pa.array(crcs, pa.int64()),
+                    pa.array(lists, pa.list_(pa.int32())),
+                ]
+                yield pa.record_batch(columns, ["doc_id", "file", "first_token", "n_tokens", "ids_crc32", "ids"])
 
     return index.select("file", "position", "size", "first_token").mapInArrow(
-        read, "doc_id long, file string, first_token long, ids array<int>"
+        read, "doc_id long, file string, first_token long, n_tokens long, ids_crc32 long, ids array<int>"
     )
 
 
@@ -151,18 +155,7 @@ def token_file_digests(docs: DataFrame, tokenizer: str, end_id: int = 2) -> Data
     earlier = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     begins = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
 
-    def digest(batches):
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
-            ends = ends - ends[0]
-            crcs = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            columns = [batch.column(0), batch.column(1), batch.column(2), pa.array(np.diff(ends), pa.int64()), pa.array(crcs, pa.int64())]
-            yield pa.record_batch(columns, ["doc_id", "file", "first_token", "n_tokens", "ids_crc32"])
-
-    read = read_token_files(index, folder).mapInArrow(
-        digest, "doc_id long, file string, first_token long, n_tokens long, ids_crc32 long"
-    )
+    read = read_token_files(index, folder, with_ids=False)
     return read.join(begins, "file").select(
         "doc_id", (F.col("begin") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -40,7 +40,7 @@ class WordTable:
         self,
         encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         encode_text: Callable[[str], np.ndarray],
-        max_words: int = 1_000_000,
+        max_words: int = 800_000,
         prefix: str = "",
     ):
         self.encode_words, self.encode_text = encode_words, encode_text
