@@ -77,7 +77,7 @@ class PieceCodec:
         done, longest, ids, known, check = 0, self.longest, self.ids, self.pairs.get, self._stay_apart
         for end in range(1, len(text) + 1):
             # Of all pieces that end here, one goes with the encoding before it.
-            for start in range(max(done, end - longest), end):
+            for start in range(end - 1, max(done, end - longest) - 1, -1):
                 piece = text[start:end]
                 if piece in ids or start == end - 1:
                     key = (last[start - done], piece)
