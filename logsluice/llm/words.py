@@ -8,9 +8,12 @@ each text as a whole.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -33,7 +36,8 @@ class WordTable:
     ``encode_words`` gives the ids of a list of strings as one array and the
     number of ids of each; ``encode_text`` gives the ids of one whole text. The
     latter takes the texts whose white space is not one space between words.
-    ``prefix`` is what the tokenizer puts before every text.
+    ``prefix`` is what the tokenizer puts before every text. ``unify`` may turn a
+    text into one with the same ids and fewer distinct words.
     """
 
     def __init__(
@@ -42,8 +46,9 @@ class WordTable:
         encode_text: Callable[[str], np.ndarray],
         max_words: int = 800_000,
         prefix: str = "",
+        unify: Callable[[str], str] = str,
     ):
-        self.encode_words, self.encode_text = encode_words, encode_text
+        self.encode_words, self.encode_text, self.unify = encode_words, encode_text, unify
         self.max_words, self.prefix = max_words, prefix
         self._clear()
 
@@ -88,7 +93,7 @@ class WordTable:
         look = self.codes.__getitem__
         rows = []
         for text in texts:
-            words = text.split(" ")
+            words = self.unify(text).split(" ")
             words[0] = (words[0],)
             rows.append(np.fromiter(map(look, words), np.int32, len(words)))
         self._learn()
@@ -102,6 +107,37 @@ class WordTable:
         return [self.encode_text(text) if skip else part for text, part, skip in zip(texts, parts, whole)]
 
 
+def unifier(spec: dict) -> Callable[[str], str]:
+    """What a tokenizer's own normalizer makes equal, as a cheap step on whole texts.
+
+    ``spec`` is the content of a file of the ``tokenizers`` library. If its
+    normalizer turns white space into single spaces, line breaks become spaces; if
+    it also lower-cases, so are A-Z. A text is left in its own case where that
+    would give a special token, or letters that compose with the marks after them.
+    """
+    normalizer = spec.get("normalizer") or {}
+    steps = normalizer.get("normalizers", [normalizer])
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if spaces not in steps or any(step != spaces and step["type"] not in ("NFC", "Lowercase") for step in steps):
+        return str
+    lowers = {"type": "Lowercase"} in steps
+    special = [token["content"] for token in spec["added_tokens"]]
+
+    def unify(text: str) -> str:
+        if any(token in text for token in special):
+            return text
+        if lowers:
+            lower = text.encode().lower().decode()
+            if unicodedata.is_normalized("NFC", lower) and not any(token in lower for token in special):
+                text = lower
+        text = text.replace("\n", " ")
+        while "  " in text:
+            text = text.replace("  ", " ")
+        return text
+
+    return unify
+
+
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> WordTable:
     """A word table over a file of the ``tokenizers`` library, one per process.
@@ -120,7 +156,7 @@ def library_encoder(path: str) -> WordTable:
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
 
     def encode_text(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
@@ -129,4 +165,4 @@ def library_encoder(path: str) -> WordTable:
     first, *rest = probe.split(" ")
     if encode_words([first, *(" " + word for word in rest)])[0].tolist() != encode_text(probe).tolist():
         raise ValueError(f"{path}: tokens span words")
-    return WordTable(encode_words, encode_text)
+    return WordTable(encode_words, encode_text, unify=unifier(json.loads(tokenizer.to_str())))
