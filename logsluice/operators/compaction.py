@@ -3,8 +3,8 @@
 Planning works on a file listing: one row per file with its path and length.
 Compaction reads a partitioned table, spreads each partition folder's rows
 over the planned number of output files with a deterministic hash, writes the
-result under a new root, and verifies row counts per folder before reporting
-success. The source files are never moved or removed: the compacted copy is
+result under a new root, and verifies row counts and contents per folder before
+reporting success. The source files are never moved or removed: the compacted copy is
 published as a new folder, so a failed or retried run loses and duplicates
 nothing, and switching readers to it is a single step for the caller.
 """
@@ -90,35 +90,43 @@ def compact_table(
     """Rewrite each partition folder of ``source_root`` into at most ``ceil(bytes / target)`` files.
 
     Returns one row per folder: directory, files_before, rows_before,
-    files_after, rows_after, status (``merge success`` when the row counts
-    match and the file bound holds, else ``merge failed``). Folders without
-    data are skipped. Each side is listed once for file sizes and read once
+    files_after, rows_after, status (``merge success`` when row counts and
+    contents match and the file bound holds, else ``merge failed``). Folders
+    without data are skipped. A file outside the partition folders would have no
+    place in the copy, so such a source is refused before anything is written. Each side is listed once for file sizes and read once
     for rows; file contents are never read for the listing.
     """
     if written_by_stream(spark, source_root):
         raise ValueError(f"{source_root} is written by a streaming file sink; its files are listed by name")
-    plan = (
+    files = (
         file_listing(spark, source_root)
+        .where(F.col("length") > 0)
         .withColumn("directory", partition_dir(F.col("path"), partition_columns))
-        .where(F.col("directory") != F.lit(""))
-        .groupBy("directory")
+    )
+    stray = files.where(F.col("directory") == F.lit("")).first()
+    if stray is not None:
+        raise ValueError(f"{stray['path']} lies outside the {'/'.join(partition_columns)} folders; move it into one first")
+    plan = (
+        files.groupBy("directory")
         .agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
-        .where(F.col("bytes") > 0)
         .withColumn("target_files", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("long"))
     )
     rows = _rows_by_folder(spark, source_root, partition_columns, fmt)
     data_cols = [c for c in rows.columns if c not in partition_columns and c != "directory"]
-    # Folder plans are one row per folder; Spark sizes the join at run time.
-    planned = rows.join(plan.select("directory", "target_files"), "directory")
+    # The plan has one short row per folder. Without the hint Spark would size it by the listed files' bytes
+    # and shuffle all rows on a few folder names.
+    planned = rows.join(F.broadcast(plan.select("directory", "target_files")), "directory")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("target_files"))
     out = planned.withColumn("_bucket", bucket).repartition(*[F.col(c) for c in partition_columns], F.col("_bucket"))
     out.select(*data_cols, *partition_columns).write.mode("errorifexists").partitionBy(*partition_columns).format(
         fmt
     ).save(output_root)
 
-    rows_before = rows.groupBy("directory").agg(F.count("*").alias("rows_before"))
+    # The sum of row hashes does not depend on the order of rows, and repeated rows count each time.
+    content = F.sum(F.xxhash64(*[F.col(c) for c in data_cols]).cast("decimal(20,0)"))
+    rows_before = rows.groupBy("directory").agg(F.count("*").alias("rows_before"), content.alias("content_before"))
     after = _rows_by_folder(spark, output_root, partition_columns, fmt)
-    rows_after = after.groupBy("directory").agg(F.count("*").alias("rows_after"))
+    rows_after = after.groupBy("directory").agg(F.count("*").alias("rows_after"), content.alias("content_after"))
     files_after = (
         file_listing(spark, output_root)
         .withColumn("directory", partition_dir(F.col("path"), partition_columns))
@@ -131,8 +139,10 @@ def compact_table(
         .join(rows_after, "directory", "left")
         .fillna(0, ["rows_before", "files_after", "rows_after"])
     )
-    ok = (F.col("rows_after") == F.col("rows_before")) & (F.col("files_after") <= F.col("target_files")) & (
-        F.col("files_after") >= 1
+    ok = (
+        (F.col("rows_after") == F.col("rows_before"))
+        & F.col("content_after").eqNullSafe(F.col("content_before"))
+        & F.col("files_after").between(1, F.col("target_files"))
     )
     return report.select(
         "directory",

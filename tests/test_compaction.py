@@ -58,6 +58,16 @@ def test_refuses_streaming_sink_folder(spark):
         compact_table(spark, f"{run}/src", f"{run}/out", ["dayid", "hourid"])
 
 
+def test_refuses_files_outside_the_partition_folders(spark):
+    run = new_run_dir(spark, "test_compaction_stray")
+    rows = spark.createDataFrame([(1, "20260302", "00"), (2, "20260302", "01")], "n long, dayid string, hourid string")
+    rows.write.partitionBy("dayid", "hourid").orc(f"{run}/src")
+    rows.select("n").write.orc(f"{run}/src/dayid=20260303")
+    with pytest.raises(ValueError, match="outside"):
+        compact_table(spark, f"{run}/src", f"{run}/out", ["dayid", "hourid"])
+    assert not os.path.exists(f"{run}/out")
+
+
 def test_failed_compaction_leaves_source_whole(spark):
     run = new_run_dir(spark, "test_compaction_failure")
     rows = [(i, f"v{i}", "20260302", "00") for i in range(50)]
