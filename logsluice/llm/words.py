@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
@@ -18,6 +19,17 @@ from itertools import chain
 import numpy as np
 
 
+#: A comma or full stop between a letter or digit and a space.
+STOPS = [(re.compile(rf"{re.escape(stop)} (?<=[^\W_]{re.escape(stop)} )"), f" {stop} ") for stop in ",."]
+#: How some tokenizers split texts: letters, digits and signs each apart, white space dropped.
+LETTERS_APART = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+
 class WordCodes(dict):
     """Numbers words in the order in which they are first looked up."""
 
@@ -114,6 +126,8 @@ def unifier(spec: dict) -> Callable[[str], str]:
     normalizer turns white space into single spaces, line breaks become spaces; if
     it also lower-cases, so are A-Z. A text is left in its own case where that
     would give a special token, or letters that compose with the marks after them.
+    If the tokenizer splits signs from letters anyway, commas and full stops become
+    words of their own.
     """
     normalizer = spec.get("normalizer") or {}
     steps = normalizer.get("normalizers", [normalizer])
@@ -121,6 +135,8 @@ def unifier(spec: dict) -> Callable[[str], str]:
     if spaces not in steps or any(step != spaces and step["type"] not in ("NFC", "Lowercase") for step in steps):
         return str
     lowers = {"type": "Lowercase"} in steps
+    shape = spec.get("pre_tokenizer") or {}
+    apart = shape.get("pretokenizers", [shape])[0] == LETTERS_APART
     special = [token["content"] for token in spec["added_tokens"]]
 
     def unify(text: str) -> str:
@@ -133,6 +149,9 @@ def unifier(spec: dict) -> Callable[[str], str]:
         text = text.replace("\n", " ")
         while "  " in text:
             text = text.replace("  ", " ")
+        if apart:
+            for stop, alone in STOPS:
+                text = stop.sub(alone, text)
         return text
 
     return unify
