@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.functions.json_fields import body_fields, is_json_object
+from logsluice.functions.json_fields import body_fields, body_types, is_json_object
 
 # Search tokens: field values lower-cased and split at runs of characters that
 # are neither letters nor digits.
@@ -22,8 +22,6 @@ TOKEN_SEPARATOR = r"[^\p{L}\p{N}]+"
 TTL_PATTERN = r"^[0-9]+[smhd]$"
 # Seconds per time-to-live unit.
 TTL_UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
-# JSON type names of a variant's schema text.
-JSON_TYPES = ["array", "boolean", "null", "number", "object", "string"]
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -106,28 +104,15 @@ def search_prefix(docs: DataFrame, prefix: str) -> DataFrame:
     return docs.where(F.exists(search_tokens(F.col("fields")), lambda t: t.startswith(p)))
 
 
-def json_type(value: Column) -> Column:
-    """JSON type name of a variant value."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == F.lit("STRING"), F.lit("string"))
-        .when(schema == F.lit("BOOLEAN"), F.lit("boolean"))
-        .when(schema == F.lit("VOID"), F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
-
-
 def field_inventory(requests: DataFrame) -> DataFrame:
     """Per (collection, field): documents carrying it and the sorted JSON types of its values."""
     objects = with_fields(distinct_requests(requests)).where(F.col("is_object"))
     entries = objects.select(
-        "collection", "request_id", F.explode(F.from_json(F.col("body"), "map<string,variant>")).alias("key", "value")
+        "collection", "request_id", F.explode(body_types(F.col("body"))).alias("field", "type")
     )
-    return entries.groupBy("collection", F.col("key").alias("field")).agg(
+    return entries.groupBy("collection", "field").agg(
         F.count_distinct("request_id").alias("docs"),
-        F.sort_array(F.collect_set(json_type(F.col("value")))).alias("types"),
+        F.sort_array(F.collect_set("type")).alias("types"),
     )
 
 

@@ -40,15 +40,17 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", like: Dat
     """All batches of a keyed table (with their ``batch_id``).
 
     ``like`` is what a batch written to the table looks like (typically the
-    writer applied to an empty input); when nothing has been written yet, an
-    empty table of that shape is returned instead of failing.
+    writer applied to an empty input). It keeps text in folder names text, and
+    when nothing has been written yet, an empty table of that shape is returned
+    instead of failing.
     """
-    try:
+    if like is None:
         return spark.read.format(fmt).load(path)
+    schema = T.StructType([*like.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException:
-        if like is None:
-            raise
-        return spark.createDataFrame([], like.schema.add(BATCH_COLUMN, T.LongType()))
+        return spark.createDataFrame([], schema)
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:

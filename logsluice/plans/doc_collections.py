@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.config import new_run_dir
+from logsluice.functions.json_fields import body_variant
 from logsluice.operators import documents as D
 from logsluice.operators.keyed import newest_per_key, read_batches, write_batch
 from logsluice.schemas import DOC_REQUESTS
@@ -230,7 +231,7 @@ def doc_append(spark: SparkSession, root: str, name: str = "companies") -> DataF
         D.generated_ids(run_id).alias("id"),
         "request_id",
         *[F.try_element_at("fields", F.lit(f)).alias(f) for f in ("areacode", "code", "companyname")],
-        F.parse_json("body").alias("doc"),
+        body_variant(F.col("body"), F.col("fields")).alias("doc"),
     )
     out.write.mode("append").parquet(f"{run}/{name}")
     return spark.read.parquet(f"{run}/{name}").select("id", "request_id", "areacode", "code", "companyname")
@@ -239,7 +240,7 @@ def doc_append(spark: SparkSession, root: str, name: str = "companies") -> DataF
 def _map_documents(requests: DataFrame, run_id: str) -> DataFrame:
     docs = _object_requests(requests)
     return docs.select(
-        D.generated_ids(run_id).alias("id"), "request_id", "fields", F.parse_json("body").alias("doc")
+        D.generated_ids(run_id).alias("id"), "request_id", "fields", body_variant(F.col("body"), F.col("fields")).alias("doc")
     )
 
 
@@ -272,12 +273,12 @@ def doc_write_json(spark: SparkSession, root: str) -> DataFrame:
     reqs = D.with_fields(D.distinct_requests(_requests(spark, root))).persist()
     try:
         reqs.where(~F.col("is_object")).select("request_id", "collection", "body").write.parquet(f"{run}/quarantine")
-        reqs.where(F.col("is_object")).select("request_id", "collection", "body").write.partitionBy(
-            "collection"
-        ).parquet(f"{run}/collections")
+        valid = reqs.where(F.col("is_object")).select("request_id", "collection", "body")
+        valid.write.partitionBy("collection").parquet(f"{run}/collections")
     finally:
         reqs.unpersist()
-    return spark.read.parquet(f"{run}/collections").select("request_id", "collection", "body")
+    # With its schema given, a collection named 007 stays text.
+    return spark.read.schema(valid.schema).parquet(f"{run}/collections").select("request_id", "collection", "body")
 
 
 def doc_route(spark: SparkSession, root: str, name: str = "media", field: str = "media_type") -> DataFrame:
@@ -286,8 +287,10 @@ def doc_route(spark: SparkSession, root: str, name: str = "media", field: str =
     reqs = _object_requests(D.collection(_requests(spark, root), name))
     routed, rejected = D.routed(reqs, field, ROUTE_PREFIX)
     rejected.select("request_id", "reason").write.parquet(f"{run}/rejected")
-    _route_rows(routed).write.partitionBy("target").parquet(f"{run}/collections")
-    return spark.read.parquet(f"{run}/collections").select("request_id", "target", "title", "year")
+    rows = _route_rows(routed)
+    rows.write.partitionBy("target").parquet(f"{run}/collections")
+    written = spark.read.schema(rows.schema).parquet(f"{run}/collections")
+    return written.select("request_id", "target", "title", "year")
 
 
 def _route_rows(routed: DataFrame) -> DataFrame:

@@ -94,8 +94,33 @@ def test_json_object_check(spark):
     cases = [
         ('{"a":1}', True), (' {"a":1}\n', True), ("{}", True), ('{"a":{"b":[1,2]}}', True),
         ('{"a":1} xyz', False), ('{"a":1', False), ("[1]", False), ("null", False), ("{'a':1}", False),
-        ('{"a":NaN}', False), ("", False), (None, False),
+        ('{"a":NaN}', False), ("", False), (None, False), ('{"a":1} {"b":2}', False), ('{"a":1},{"b":2}', False),
+        ('{"a":1}] {"b":2}', False), ('{"a":1,"a":2}', True), ('{"a":01}', False), ('{"a":1,}', False),
     ]
     df = spark.createDataFrame(cases, "b string, want boolean")
     for got, want in df.select(is_json_object(F.col("b")), "want").collect():
         assert got == want
+
+
+def test_field_values_keep_their_spelling(spark):
+    from logsluice.functions.json_fields import body_fields, body_types
+
+    body = r'{"a":1.10,"b":1e5,"c":"x \" 1.50","d":{"e":2.0,"e":[3.10,"4"]},"f":null,"g":true,"h":"{}","a":"2"}'
+    fields, types = spark.createDataFrame([(body,)], "b string").select(body_fields("b"), body_types("b")).first()
+    assert fields == {
+        "a": "2", "b": "1e5", "c": 'x " 1.50', "d": '{"e":2.0,"e":[3.10,"4"]}', "f": None, "g": "true", "h": "{}"
+    }
+    assert types == {
+        "a": "string", "b": "number", "c": "string", "d": "object", "f": "null", "g": "boolean", "h": "string"
+    }
+
+
+def test_collections_named_by_digits_stay_text(spark, tmp_path):
+    from logsluice.plans.doc_collections import doc_write_json, stream_doc_json
+
+    rows = [(1, "007", None, None, None, None, T0, '{"a":1}'), (2, "007", None, None, None, None, T0, '{"a":')]
+    _requests(spark, rows).write.parquet(str(tmp_path / "some" / "doc_requests.parquet"))
+    _requests(spark, []).write.parquet(str(tmp_path / "none" / "doc_requests.parquet"))
+    for job in (doc_write_json, stream_doc_json):
+        assert [tuple(r) for r in job(spark, str(tmp_path / "some")).collect()] == [(1, "007", '{"a":1}')]
+        assert job(spark, str(tmp_path / "none")).collect() == []
