@@ -86,59 +86,39 @@ def url_host_counts(valid: DataFrame) -> DataFrame:
     return lines_and_houses(valid, url_host(F.col("url")), "host")
 
 
-def sessions(events: DataFrame, key: str, gap_seconds: int = 1800, piece_seconds: int = 300) -> DataFrame:
+def sessions(events: DataFrame, key: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each ``key``: a new one starts after more than ``gap_seconds`` of silence.
 
-    First pass: sessionize within (key, time piece of ``piece_seconds``), so
-    even a key with a third of all lines is spread over many tasks, each
-    sorting at most one piece of it. Second pass: stitch the pieces' sessions,
-    at most a few per piece and key, with the same rule on (start, end) pairs.
+    Time is cut into pieces as long as the gap. No session can end inside one, so
+    a piece of a key is its first and last event and its count, which every task
+    sums up before the shuffle. Only these rows are put in order, and their number
+    grows with the time span, not with the lines of a busy key.
     """
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    piece = F.floor(F.unix_micros(F.col("timestamp")) / F.lit(piece_seconds * 1_000_000))
-    e = events.select(key, "timestamp").withColumn("_piece", piece)
-    w1 = Window.partitionBy(key, "_piece").orderBy("timestamp")
-    first = (
-        e.withColumn("_prev", F.lag("timestamp").over(w1))
-        .withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("timestamp") > F.col("_prev") + gap), 1).otherwise(0))
-        .withColumn("_sid", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(key, "_piece", "_sid")
-        .agg(F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"), F.count("*").alias("_lines"))
+    piece = F.floor(F.unix_micros(F.col("timestamp")) / F.lit(gap_seconds * 1_000_000))
+    pieces = events.groupBy(key, piece.alias("_piece")).agg(
+        F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"), F.count("*").alias("_lines")
     )
-    w2 = Window.partitionBy(key).orderBy("_start", "_end")
-    stitched = (
-        first.withColumn("_prev_end", F.max("_end").over(w2.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_new", F.when(F.col("_prev_end").isNull() | (F.col("_start") > F.col("_prev_end") + gap), 1).otherwise(0))
-        .withColumn("_sid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    return stitched.groupBy(key, "_sid").agg(
+    in_order = Window.partitionBy(key).orderBy("_piece")
+    before = F.lag("_end").over(in_order)
+    starts = F.when(before.isNull() | (F.col("_start") > before + gap), 1).otherwise(0)
+    numbered = pieces.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(in_order))
+    return numbered.groupBy(key, "_sid").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("_lines").alias("lines"),
     ).drop("_sid")
 
 
-def approx_distinct_sources(valid: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """Distinct source addresses per house: a HyperLogLog++ estimate, exact for small houses.
+def approx_distinct_sources(valid: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Distinct source addresses per house, estimated by a HyperLogLog sketch.
 
-    The sketch (relative standard error ``rsd``) is merged per task before
-    the shuffle, so its cost does not grow with a house's traffic. Below
-    ``exact_below`` estimated addresses a register collision would be a large
-    relative error, so those houses are counted exactly from their distinct
-    (house, address) pairs, which are deduplicated per task and bounded in
-    number by the threshold.
+    Every task merges its lines into a sketch of at most ``2 ** log_registers``
+    registers per house, so the cost does not grow with a house's traffic. Sketches
+    of few addresses hold them as they are; large counts are off by about 1%.
     """
-    est = valid.groupBy("houseid").agg(F.approx_count_distinct("srcip", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("houseid")
-    exact = (
-        valid.select("houseid", "srcip")
-        .join(small, "houseid", "left_semi")
-        .groupBy("houseid")
-        .agg(F.count_distinct("srcip").alias("_exact"))
-    )
-    return est.join(exact, "houseid", "left").select(
-        "houseid", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_sources")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("srcip"), log_registers))
+    return valid.groupBy("houseid").agg(estimate.cast("double").alias("approx_sources"))
 
 
 def url_heavy_hitters(valid: DataFrame, phi: float = 0.001) -> DataFrame:
@@ -174,17 +154,18 @@ def size_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def hourly_anomalies(valid: DataFrame, threshold: float = 3.5, min_hours: int = 24) -> DataFrame:
+def hourly_anomalies(valid: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Each house's hourly lines scored against its own normal level, silent hours included.
 
     A house's hours run from its first to its last hour with traffic; hours
     without lines count as 0. Its normal level is the median of those hourly
     counts and its spread the median absolute deviation (scaled by 1.4826 to
-    match a standard deviation), both robust to the anomalies themselves. An
-    hour is flagged when its robust z-score exceeds ``threshold`` and the house
-    has at least ``min_hours`` hours of history. Hours per house are bounded by
-    the time span, not by traffic, so every step after the first aggregate is
-    small.
+    match a standard deviation), both robust to the anomalies themselves. Where
+    most hours are equal that deviation is 0, and the spread that random arrivals
+    would have takes its place: the root of the normal level, at least 1. An hour
+    is flagged when its robust z-score exceeds ``threshold``. Hours per house are
+    bounded by the time span, not by traffic, so every step after the first
+    aggregate is small.
     """
     hourly = valid.groupBy("houseid", hour_of(F.col("timestamp")).alias("hour")).agg(F.count("*").alias("lines"))
     span = hourly.groupBy("houseid").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
@@ -194,18 +175,15 @@ def hourly_anomalies(valid: DataFrame, threshold: float = 3.5, min_hours: int =
     filled = hours.join(hourly, ["houseid", "hour"], "left").fillna(0, ["lines"])
     # Exact medians over a house's hours: a house holds at most the hours of the span.
     house = Window.partitionBy("houseid")
-    centered = filled.withColumn("median_lines", F.median("lines").over(house)).withColumn(
-        "hours", F.count("*").over(house)
-    )
+    centered = filled.withColumn("median_lines", F.median("lines").over(house))
     spread = centered.withColumn(
         "mad_lines", F.median(F.abs(F.col("lines") - F.col("median_lines"))).over(house) * F.lit(1.4826)
     )
-    z = F.when(F.col("mad_lines") > 0, (F.col("lines") - F.col("median_lines")) / F.col("mad_lines")).otherwise(
-        F.lit(0.0)
-    )
+    expected = F.greatest(F.sqrt("median_lines"), F.lit(1.0))
+    z = (F.col("lines") - F.col("median_lines")) / F.when(F.col("mad_lines") > 0, F.col("mad_lines")).otherwise(expected)
     return (
         spread.withColumn("robust_z", z.cast("double"))
-        .withColumn("is_anomaly", (F.abs(F.col("robust_z")) > threshold) & (F.col("hours") >= min_hours))
+        .withColumn("is_anomaly", F.abs(F.col("robust_z")) > threshold)
         .select("houseid", "hour", "lines", "median_lines", "mad_lines", "robust_z", "is_anomaly")
     )
 

@@ -58,30 +58,13 @@ def decoded_cells(cells: DataFrame, family: str = "info") -> DataFrame:
     )
 
 
-def rows_from_cells(decoded: DataFrame, fill_missing: bool = True) -> DataFrame:
-    """One typed-text row per row key; a missing cell reads as ``"-1"``, an empty one stays empty."""
-    aggs = []
-    for q in LOG_QUALIFIERS:
-        v = F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value")))
-        if fill_missing:
-            v = F.coalesce(v, F.lit(MISSING_CELL))
-        aggs.append(v.alias(q))
-    return decoded.groupBy("rowkey").agg(*aggs)
-
-
-def cells_from_rows(rows: DataFrame, cell_ts_col: str = "cell_ts", family: str = "info") -> DataFrame:
-    """Wide rows back to cells: one cell per non-null column, text encoded as UTF-8."""
-    entries = F.array(
-        *[F.struct(F.lit(q).alias("qualifier"), F.col(q).alias("text")) for q in LOG_QUALIFIERS if q in rows.columns]
-    )
-    return (
-        rows.select("rowkey", F.col(cell_ts_col).alias("cell_ts"), F.explode(entries).alias("c"))
-        .where(F.col("c.text").isNotNull())
-        .select(
-            "rowkey",
-            F.lit(family).alias("family"),
-            F.col("c.qualifier").alias("qualifier"),
-            F.encode(F.col("c.text"), "UTF-8").alias("value"),
-            "cell_ts",
-        )
+def rows_from_cells(cells: DataFrame, family: str = "info") -> DataFrame:
+    """One text row per row key from its newest cells; a missing cell reads as ``"-1"``, an empty one stays empty."""
+    newest = [
+        F.max_by("value", F.when(F.col("qualifier") == F.lit(q), F.col("cell_ts"))).alias(q) for q in LOG_QUALIFIERS
+    ]
+    rows = cells.where((F.col("family") == F.lit(family)) & F.col("qualifier").isin(LOG_QUALIFIERS))
+    return rows.groupBy("rowkey").agg(*newest).select(
+        "rowkey",
+        *[F.coalesce(decoded_value(F.lit(q), F.col(q)), F.lit(MISSING_CELL)).alias(q) for q in LOG_QUALIFIERS],
     )

@@ -149,7 +149,7 @@ def source_ip_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800)
 
 
 def approx_distinct_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct source addresses per house (HyperLogLog++, exact for small houses).
+    """Estimated distinct source addresses per house (HyperLogLog sketch).
 
     Repeated deliveries cannot change a distinct count, so they are not dropped.
     """

@@ -37,21 +37,20 @@ def wide_table_read(
 ) -> DataFrame:
     """The stored log rows of one partition as text rows, failed parses included.
 
-    Cells are read in the optional row-key range (pushed into the scan), the
-    newest version of each cell is decoded, and rows are assembled with missing
-    cells as ``"-1"``. Row keys whose decoded ``part`` matches are found first,
-    so only their cells are assembled.
+    Cells are read in the optional row-key range (pushed into the scan), and one
+    aggregate per row key takes the newest version of each cell, with missing
+    cells as ``"-1"``.
     """
     cells = wt.key_range(read_table(spark, root, "wide_cells"), start, stop)
-    decoded = wt.decoded_cells(cells)
-    wanted = decoded.where((F.col("qualifier") == "part") & (F.col("value") == F.lit(part))).select("rowkey")
-    rows = wt.rows_from_cells(decoded.join(wanted, "rowkey", "left_semi"))
-    return rows.select("rowkey", *wt.LOG_QUALIFIERS)
+    return wt.rows_from_cells(cells).where(F.col("part") == F.lit(part))
 
 
 def wide_cell_latest_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the wide table with only the newest version of every cell, and read it back."""
-    latest = wt.latest_versions(read_table(spark, root, "wide_cells"))
+    """Write the wide table with only the newest version of every cell, and read it back.
+
+    Each file holds a range of row keys of its own, so a range scan opens few files.
+    """
+    latest = wt.latest_versions(read_table(spark, root, "wide_cells").repartitionByRange("rowkey"))
     path = f"{new_run_dir(spark, 'wide_cell_latest_versions')}/wide_cells"
     latest.sortWithinPartitions("rowkey").write.parquet(path)
     return spark.read.parquet(path)
