@@ -318,9 +318,15 @@ def _meta_rows(accepted: DataFrame) -> DataFrame:
 # Streaming writes --------------------------------------------------------------------------------
 
 
-def _stream_batches(spark: SparkSession, root: str, job: str, write, max_files: int | None = None) -> str:
-    """Run ``write(batch, batch_id, run)`` for every micro-batch of the request stream."""
-    run = new_run_dir(spark, job)
+def _stream_batches(
+    spark: SparkSession, root: str, job: str, write, max_files: int | None = None, target: str | None = None
+) -> str:
+    """Run ``write(batch, batch_id, run)`` for every micro-batch of the request stream.
+
+    Called again with the same ``target`` folder, a job takes only what its
+    checkpoint there has not seen.
+    """
+    run = target or new_run_dir(spark, job)
     drain(
         _request_stream(spark, root, max_files).writeStream.foreachBatch(lambda df, bid: write(df, bid, run)),
         f"{run}/checkpoint",
@@ -328,14 +334,14 @@ def _stream_batches(spark: SparkSession, root: str, job: str, write, max_files:
     return run
 
 
-def stream_doc_append(spark: SparkSession, root: str, name: str = "misc") -> DataFrame:
+def stream_doc_append(spark: SparkSession, root: str, name: str = "misc", target: str | None = None) -> DataFrame:
     """Append map documents of every micro-batch; ids are stable per request, so a replay rewrites them."""
-    run_id = uuid.uuid4().hex
+    run_id = target or uuid.uuid4().hex
 
     def write(batch: DataFrame, batch_id: int, run: str) -> None:
         write_batch(_map_documents(D.collection(batch, name), run_id), f"{run}/{name}", batch_id)
 
-    run = _stream_batches(spark, root, "stream_doc_append", write)
+    run = _stream_batches(spark, root, "stream_doc_append", write, target=target)
     like = _map_documents(_no_requests(spark), run_id)
     return newest_per_key(read_batches(spark, f"{run}/{name}", like=like), ["id"], ["batch_id"]).select(
         "id", "request_id", "fields"
@@ -343,7 +349,12 @@ def stream_doc_append(spark: SparkSession, root: str, name: str = "misc") -> Dat
 
 
 def stream_doc_upsert(
-    spark: SparkSession, root: str, name: str = "trips", field: str = "deptid", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    name: str = "trips",
+    field: str = "deptid",
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Upsert trip documents by ``deptid`` for every micro-batch; the newest request wins across batches."""
 
@@ -352,12 +363,12 @@ def stream_doc_upsert(
         write_batch(rejected.select("request_id", "reason"), f"{run}/rejected", batch_id)
         write_batch(accepted.select("id", "request_id", "written_at", "fields"), f"{run}/{name}", batch_id)
 
-    run = _stream_batches(spark, root, "stream_doc_upsert", write, max_files_per_trigger)
+    run = _stream_batches(spark, root, "stream_doc_upsert", write, max_files_per_trigger, target)
     like = D.keyed_by_field(_no_requests(spark), field)[0].select("id", "request_id", "written_at", "fields")
     return D.replace_documents(read_batches(spark, f"{run}/{name}", like=like))
 
 
-def stream_doc_json(spark: SparkSession, root: str) -> DataFrame:
+def stream_doc_json(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate and write JSON bodies of every micro-batch; invalid bodies are quarantined."""
 
     def write(batch: DataFrame, batch_id: int, run: str) -> None:
@@ -370,12 +381,14 @@ def stream_doc_json(spark: SparkSession, root: str) -> DataFrame:
             partition_by=["collection"],
         )
 
-    run = _stream_batches(spark, root, "stream_doc_json", write)
+    run = _stream_batches(spark, root, "stream_doc_json", write, target=target)
     written = read_batches(spark, f"{run}/collections", like=_no_requests(spark).select("request_id", "collection", "body"))
     return newest_per_key(written, ["request_id"], ["batch_id"]).select("request_id", "collection", "body")
 
 
-def stream_doc_route(spark: SparkSession, root: str, name: str = "media", field: str = "media_type") -> DataFrame:
+def stream_doc_route(
+    spark: SparkSession, root: str, name: str = "media", field: str = "media_type", target: str | None = None
+) -> DataFrame:
     """Route media documents of every micro-batch to per-type collections."""
 
     def write(batch: DataFrame, batch_id: int, run: str) -> None:
@@ -383,7 +396,7 @@ def stream_doc_route(spark: SparkSession, root: str, name: str = "media", field:
         write_batch(rejected.select("request_id", "reason"), f"{run}/rejected", batch_id)
         write_batch(_route_rows(routed), f"{run}/collections", batch_id, partition_by=["target"])
 
-    run = _stream_batches(spark, root, "stream_doc_route", write)
+    run = _stream_batches(spark, root, "stream_doc_route", write, target=target)
     like = _route_rows(D.routed(_object_requests(_no_requests(spark)), field, ROUTE_PREFIX)[0])
     written = read_batches(spark, f"{run}/collections", like=like)
     return newest_per_key(written, ["request_id"], ["batch_id"]).select("request_id", "target", "title", "year")
@@ -395,6 +408,7 @@ def stream_doc_meta(
     name: str = "airports",
     as_of: dt.datetime = AS_OF,
     max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Write airport documents with metadata for every micro-batch; read back the live set."""
 
@@ -403,6 +417,6 @@ def stream_doc_meta(
         write_batch(rejected.select("request_id", "reason"), f"{run}/rejected", batch_id)
         write_batch(_meta_rows(accepted), f"{run}/{name}", batch_id)
 
-    run = _stream_batches(spark, root, "stream_doc_meta", write, max_files_per_trigger)
+    run = _stream_batches(spark, root, "stream_doc_meta", write, max_files_per_trigger, target)
     like = _meta_rows(D.with_meta(_no_requests(spark))[0])
     return D.live_versions(read_batches(spark, f"{run}/{name}", like=like), as_of)

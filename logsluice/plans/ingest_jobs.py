@@ -4,6 +4,10 @@ Every job reads its topic as a stream, resumes from stored positions where it
 has a consumer group, writes each micro-batch with a replay-safe sink, and
 commits the group's until-offsets after the write. A restarted job resumes
 from its checkpoint; a replayed batch rewrites its own output.
+
+Jobs keep their output, commits and checkpoint in the folder ``target``. Called
+again with the same folder, a job goes on with the files that have come since;
+without one, it starts in a new folder.
 """
 
 from __future__ import annotations
@@ -196,7 +200,11 @@ def _resumed_stream(
 
 
 def access_log_relay(
-    spark: SparkSession, root: str, group: str = RELAY_GROUP, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    group: str = RELAY_GROUP,
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Relay valid access-log lines as compact lines to an output topic, resuming from repaired offsets.
 
@@ -204,16 +212,18 @@ def access_log_relay(
     can drop a message published twice after a replay. Returns the published
     messages, one per source message.
     """
-    run = _run_relay(spark, root, group, max_files_per_trigger)
+    run = _run_relay(spark, root, group, max_files_per_trigger, target)
     published = read_batches(spark, f"{run}/relay_topic", like=relay_lines(_no_messages(spark), group))
     return newest_per_key(published, ["source_topic", "source_partition", "source_offset"], ["batch_id"]).select(
         "source_topic", "source_partition", "source_offset", "key", "value"
     )
 
 
-def _run_relay(spark: SparkSession, root: str, group: str, max_files_per_trigger: int | None) -> str:
+def _run_relay(
+    spark: SparkSession, root: str, group: str, max_files_per_trigger: int | None, target: str | None = None
+) -> str:
     """Run the relay stream; each batch publishes its lines and records per-partition figures."""
-    run = new_run_dir(spark, "access_log_relay")
+    run = target or new_run_dir(spark, "access_log_relay")
     commits = CommitLog(spark, f"{run}/commits")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -243,14 +253,18 @@ def _relay_figures(batch: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def access_log_relay_batches(
-    spark: SparkSession, root: str, group: str = RELAY_GROUP, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    group: str = RELAY_GROUP,
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Per micro-batch and partition of the relay: offset range, messages read and lines published.
 
     Sizes batches against the trigger interval and shows where unparsable
     lines were dropped.
     """
-    run = _run_relay(spark, root, group, max_files_per_trigger)
+    run = _run_relay(spark, root, group, max_files_per_trigger, target)
     empty = _no_messages(spark)
     like = _relay_figures(empty, relay_lines(empty, group))
     return read_batches(spark, f"{run}/batch_figures", like=like).select(
@@ -265,10 +279,14 @@ def _wide_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def access_log_wide_ingest(
-    spark: SparkSession, root: str, group: str = WIDE_GROUP, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    group: str = WIDE_GROUP,
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Ingest access-log messages into the wide table keyed by message id; unparsable lines kept flagged."""
-    run = new_run_dir(spark, "access_log_wide_ingest")
+    run = target or new_run_dir(spark, "access_log_wide_ingest")
     commits = CommitLog(spark, f"{run}/commits")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -287,8 +305,8 @@ def access_log_payload_ingest(spark: SparkSession, root: str, group: str = WIDE_
     return _wide_table(spark, path).fillna("-1", WIDE_CELLS).select("rowkey", *WIDE_CELLS)
 
 
-def _doc_ingest(spark: SparkSession, root: str, group: str, job: str, shape) -> str:
-    run = new_run_dir(spark, job)
+def _doc_ingest(spark: SparkSession, root: str, group: str, job: str, shape, target: str | None = None) -> str:
+    run = target or new_run_dir(spark, job)
     commits = CommitLog(spark, f"{run}/commits")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -299,9 +317,11 @@ def _doc_ingest(spark: SparkSession, root: str, group: str, job: str, shape) ->
     return run
 
 
-def access_log_doc_ingest(spark: SparkSession, root: str, group: str = DOC_GROUP) -> DataFrame:
+def access_log_doc_ingest(
+    spark: SparkSession, root: str, group: str = DOC_GROUP, target: str | None = None
+) -> DataFrame:
     """Ingest access-log messages as log documents keyed by message id, with batch range fields."""
-    run = _doc_ingest(spark, root, group, "access_log_doc_ingest", lambda d: d)
+    run = _doc_ingest(spark, root, group, "access_log_doc_ingest", lambda d: d, target)
     like = log_documents(attach_batch_range(_no_messages(spark)), group)
     docs = newest_per_key(read_batches(spark, f"{run}/collection", like=like), ["id"], ["batch_id"])
     return docs.select(
@@ -309,9 +329,11 @@ def access_log_doc_ingest(spark: SparkSession, root: str, group: str = DOC_GROUP
     )
 
 
-def access_log_map_ingest(spark: SparkSession, root: str, group: str = DOC_GROUP) -> DataFrame:
+def access_log_map_ingest(
+    spark: SparkSession, root: str, group: str = DOC_GROUP, target: str | None = None
+) -> DataFrame:
     """Ingest access-log messages as field-map documents (names ``part`` and ``desport``)."""
-    run = _doc_ingest(spark, root, group, "access_log_map_ingest", document_maps)
+    run = _doc_ingest(spark, root, group, "access_log_map_ingest", document_maps, target)
     like = document_maps(log_documents(attach_batch_range(_no_messages(spark)), group))
     return newest_per_key(read_batches(spark, f"{run}/collection", like=like), ["id"], ["batch_id"]).select("id", "doc")
 
@@ -339,14 +361,14 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def access_log_orc_archive(spark: SparkSession, root: str) -> DataFrame:
+def access_log_orc_archive(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Archive valid access-log lines as ORC under dayid=/hourid= folders, exactly once.
 
     The stream drops repeated deliveries with its deduplication state and
     writes through the file sink, whose commit log makes every batch land
     once even when a batch is retried after a restart.
     """
-    run = new_run_dir(spark, "access_log_orc_archive")
+    run = target or new_run_dir(spark, "access_log_orc_archive")
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -369,14 +391,18 @@ def _order_rows(pairs: DataFrame) -> DataFrame:
 
 
 def order_pair_upsert(
-    spark: SparkSession, root: str, group: str = ORDER_UPSERT_GROUP, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    group: str = ORDER_UPSERT_GROUP,
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Upsert ``name,orderid`` messages into an orders table keyed by orderid; malformed ones quarantined.
 
     A later message (by timestamp, partition, offset) for an order id replaces
     its name; replaying a batch rewrites the same rows.
     """
-    run = new_run_dir(spark, "order_pair_upsert")
+    run = target or new_run_dir(spark, "order_pair_upsert")
     commits = CommitLog(spark, f"{run}/commits")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -413,7 +439,12 @@ def _ledger_rows(fresh: DataFrame) -> DataFrame:
 
 
 def transactional_load(
-    spark: SparkSession, root: str, group: str, topic: str = "orders", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    group: str,
+    topic: str = "orders",
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> str:
     """Load strict ``name,id`` pairs with the partition offsets advanced in the same commit.
 
@@ -424,7 +455,7 @@ def transactional_load(
     batch. Positions resume from the ledger's offsets (or the group's stored
     offsets, or 0), without clamping. Returns the ledger folder.
     """
-    run = new_run_dir(spark, f"transactional_load_{group}")
+    run = target or new_run_dir(spark, f"transactional_load_{group}")
     ledger = f"{run}/ledger"
     stored = off.group_positions(read_table(spark, root, "consumer_offsets"), group, [topic])
 
@@ -458,17 +489,23 @@ def transactional_load(
 
 
 def order_pair_transactional_load(
-    spark: SparkSession, root: str, group: str = ORDER_TX_GROUP, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    group: str = ORDER_TX_GROUP,
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Loaded pairs of a transactional load: rows and offsets committed together, exactly once."""
-    ledger = transactional_load(spark, root, group, max_files_per_trigger=max_files_per_trigger)
+    ledger = transactional_load(spark, root, group, max_files_per_trigger=max_files_per_trigger, target=target)
     rows = read_batches(spark, ledger, like=_ledger_rows(_no_messages(spark))).where(F.col("kind") == "row")
     return rows.select(*ENVELOPE_KEY, "name", "id")
 
 
-def order_pair_batched_load(spark: SparkSession, root: str, group: str = ORDER_BATCH_GROUP) -> DataFrame:
+def order_pair_batched_load(
+    spark: SparkSession, root: str, group: str = ORDER_BATCH_GROUP, target: str | None = None
+) -> DataFrame:
     """Pairs loaded in batched inserts with their source partition; offsets stored with the data."""
-    ledger = transactional_load(spark, root, group)
+    ledger = transactional_load(spark, root, group, target=target)
     rows = read_batches(spark, ledger, like=_ledger_rows(_no_messages(spark))).where(F.col("kind") == "row")
     return rows.select(F.col("partition").alias("tpartition"), "offset", "name", "id")
 
@@ -479,6 +516,7 @@ def checkpointed_batch_counts(
     group: str = COUNT_GROUP,
     max_files_per_trigger: int | None = None,
     first_run_batches: int = 1,
+    target: str | None = None,
 ) -> DataFrame:
     """Messages per partition over all batches of a stream that is stopped and restarted from its checkpoint.
 
@@ -487,7 +525,7 @@ def checkpointed_batch_counts(
     starts from the same checkpoint and drains the rest, so nothing is lost or
     counted twice.
     """
-    run = new_run_dir(spark, "checkpointed_batch_counts")
+    run = target or new_run_dir(spark, "checkpointed_batch_counts")
     commits = CommitLog(spark, f"{run}/commits")
 
     def counts(batch: DataFrame) -> DataFrame:

@@ -50,28 +50,32 @@ def sql_table_scan(spark: SparkSession, url: str, table: str, properties: dict |
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
-def company_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+def company_table_upsert(spark: SparkSession, root: str, target: str | None = None, load: int = 0) -> DataFrame:
     """Apply company changes to a table keyed by (areacode, code) and return its state.
 
     The changes are written twice (a replay) to show that the second write
-    changes nothing.
+    changes nothing. A table in the folder ``target`` keeps the rows of earlier
+    loads; ``load`` numbers this one, and a repeated number replaces that load.
     """
-    path = f"{new_run_dir(spark, 'company_table_upsert')}/companies"
+    path = f"{target or new_run_dir(spark, 'company_table_upsert')}/companies"
     changes = read_table(spark, root, "company_records").select("areacode", "code", "companyname", "updated_at", "record_id")
     for _ in range(2):
-        write_batch(changes, path, 0)
+        write_batch(changes, path, load)
     state = newest_per_key(
         read_batches(spark, path, like=changes).drop("batch_id"), ["areacode", "code"], ["updated_at", "record_id"]
     )
     return state.select("areacode", "code", "companyname")
 
 
-def positional_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Save untyped company tuples by binding positions to column names, keyed by ``id``."""
-    path = f"{new_run_dir(spark, 'positional_table_upsert')}/records"
+def positional_table_upsert(spark: SparkSession, root: str, target: str | None = None, load: int = 0) -> DataFrame:
+    """Save untyped company tuples by binding positions to column names, keyed by ``id``.
+
+    ``target`` and ``load`` are as in ``company_table_upsert``.
+    """
+    path = f"{target or new_run_dir(spark, 'positional_table_upsert')}/records"
     tuples = read_table(spark, root, "company_records").select("record_id", "areacode", "code", "companyname")
     rows = bind_positions(tuples, POSITIONAL_COLUMNS)
-    write_batch(rows, path, 0)
+    write_batch(rows, path, load)
     state = newest_per_key(read_batches(spark, path, like=rows), ["id"], ["batch_id"])
     return state.select(*POSITIONAL_COLUMNS)
 

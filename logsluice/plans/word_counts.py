@@ -3,6 +3,9 @@
 The streaming jobs read the topic as a stream and keep their progress (and,
 for the stateful ones, their state) in a checkpoint, so a stopped job resumes
 without losing or repeating a message.
+
+A streaming job called again with the same ``target`` folder goes on from its
+checkpoint there; without one, it starts in a new folder.
 """
 
 from __future__ import annotations
@@ -74,7 +77,11 @@ def _word_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
 
 
 def batch_word_count(
-    spark: SparkSession, root: str, interval_seconds: int = BATCH_SECONDS, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    interval_seconds: int = BATCH_SECONDS,
+    max_files_per_trigger: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Word counts of each two-second batch window of message time, read as a stream.
 
@@ -82,7 +89,7 @@ def batch_word_count(
     own batch; a window's count is the sum over the micro-batches that held
     its messages (late messages land in later micro-batches).
     """
-    run = new_run_dir(spark, "batch_word_count")
+    run = target or new_run_dir(spark, "batch_word_count")
     commits = CommitLog(spark, f"{run}/commits")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -98,13 +105,15 @@ def batch_word_count(
     )
 
 
-def running_word_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def running_word_totals(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, target: str | None = None
+) -> DataFrame:
     """Running total of every word since the stream started, kept in checkpointed state.
 
     Repeated deliveries are dropped by the stream's own deduplication state;
     totals are upserted into a keyed table after every batch.
     """
-    run = new_run_dir(spark, "running_word_totals")
+    run = target or new_run_dir(spark, "running_word_totals")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     totals = W.word_totals(W.words(_word_stream(spark, root, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)))
 
@@ -123,6 +132,7 @@ def sliding_word_count(
     slide_seconds: int = SLIDE_SECONDS,
     max_files_per_trigger: int | None = None,
     state_retention: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Word counts over the last ten minutes, every two seconds.
 
@@ -134,7 +144,7 @@ def sliding_word_count(
     runs under that watermark: panes and deduplication keys behind it are
     evicted, and messages arriving later than it are dropped.
     """
-    run = new_run_dir(spark, "sliding_word_count")
+    run = target or new_run_dir(spark, "sliding_word_count")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = _word_stream(spark, root, max_files_per_trigger)
     if state_retention:
@@ -153,7 +163,7 @@ def sliding_word_count(
 
 
 def watermarked_word_count(
-    spark: SparkSession, root: str, window: str = "1 minute", delay: str = "10 minutes"
+    spark: SparkSession, root: str, window: str = "1 minute", delay: str = "10 minutes", target: str | None = None
 ) -> DataFrame:
     """Word counts per event-time window, dropping messages that arrive behind the watermark.
 
@@ -161,7 +171,7 @@ def watermarked_word_count(
     ``delay``) passes their end, and written to a file sink with exactly-once
     commits; messages older than the watermark when they arrive are dropped.
     """
-    run = new_run_dir(spark, "watermarked_word_count")
+    run = target or new_run_dir(spark, "watermarked_word_count")
     stream = _word_stream(spark, root).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     counts = (
         W.words(stream)

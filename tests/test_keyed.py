@@ -1,5 +1,6 @@
 """Keyed writes: replays change nothing, keys resolve by explicit order, absent cells keep old values."""
 
+from pyspark.sql import functions as F
 
 from logsluice.config import new_run_dir
 from logsluice.operators.keyed import bind_positions, merge_cells, newest_per_key, read_batches, write_batch
@@ -43,3 +44,17 @@ def test_snapshot_then_new_batches_equals_full_history(spark):
     got = sorted((r["k"], r["v"]) for r in table_state(spark, path, ["k"], ["seq"]).collect())
     full = sorted((r["k"], r["v"]) for r in newest_per_key(read_batches(spark, path), ["k"], ["seq"]).collect())
     assert got == full == [("a", "z"), ("b", None), ("c", "w")]
+
+
+def test_upserts_keep_the_rows_of_earlier_loads(spark, sf001, tmp_path):
+    from logsluice.plans.store_tables import company_table_upsert
+    from logsluice.sources.tables import read_table
+
+    target = str(tmp_path / "table")
+    records = read_table(spark, sf001, "company_records")
+    for load in (0, 1):
+        part = str(tmp_path / f"part{load}")
+        records.where(F.col("record_id") % 2 == load).write.parquet(f"{part}/company_records.parquet")
+        state = company_table_upsert(spark, part, target=target, load=load)
+    key = lambda row: tuple(str(value) for value in row)
+    assert sorted(state.collect(), key=key) == sorted(company_table_upsert(spark, sf001).collect(), key=key)

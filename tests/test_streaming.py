@@ -163,3 +163,28 @@ def test_a_stream_reads_a_folder_of_part_files_and_no_look_alike(spark):
     commits = _run(spark, run, f"{run}/work")
     assert commits.positions("g").first()["position"] == 30
     assert len(_published(spark, f"{run}/work")) == len([o for o in range(30) if o % 7])
+
+
+def test_a_second_call_on_the_same_target_goes_on_from_the_first(spark, sf001, tmp_path):
+    from logsluice.plans import ingest_jobs, word_counts
+    from logsluice.sources.tables import read_table
+
+    root, target = tmp_path / "tables", str(tmp_path / "jobs")
+    for name in ("consumer_offsets", "topic_bounds"):
+        read_table(spark, sf001, name).write.parquet(str(root / f"{name}.parquet"))
+
+    def land(remainder: int) -> None:
+        for name in ("order_messages", "word_messages"):
+            part = read_table(spark, sf001, name).where(F.col("offset") % 2 == remainder)
+            part.coalesce(1).write.mode("append").parquet(str(root / f"{name}.parquet"))
+
+    jobs = [
+        ingest_jobs.order_pair_upsert, ingest_jobs.order_pair_transactional_load, word_counts.running_word_totals,
+    ]
+    for remainder in (0, 1):
+        land(remainder)
+        results = [sorted(job(spark, str(root), target=f"{target}/{job.__name__}").collect()) for job in jobs]
+    for job, result in zip(jobs, results):
+        assert result == sorted(job(spark, sf001).collect())
+    batches = spark.read.parquet(f"{target}/order_pair_upsert/orders").select("batch_id").distinct().count()
+    assert batches == 2
