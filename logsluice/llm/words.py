@@ -19,8 +19,10 @@ from itertools import chain
 import numpy as np
 
 
-#: A comma or full stop between a letter or digit and a space.
-STOPS = [(re.compile(rf"{re.escape(stop)} (?<=[^\W_]{re.escape(stop)} )"), f" {stop} ") for stop in ",."]
+#: A comma or full stop between a letter or digit and a space. Other letters than these may turn into
+#: a letter and a mark when normalized, and marks stay with the stop.
+PLAIN = "0-9A-Za-zÀ-ÖØ-öø-ÿ"
+STOPS = [(re.compile(rf"{re.escape(stop)} (?<=[{PLAIN}]{re.escape(stop)} )"), f" {stop} ") for stop in ",."]
 #: How some tokenizers split texts: letters, digits and signs each apart, white space dropped.
 LETTERS_APART = {
     "type": "Split",
