@@ -53,8 +53,7 @@ def _address(text: str) -> bool:
 
 
 def _phone(text: str) -> bool:
-    digits = re.sub(r"\D", "", re.sub(r"^\+\d+", "", text))
-    return len(digits) >= 7 and digits[0] not in "01"
+    return 9 <= sum(c.isdigit() for c in text) <= 15
 
 
 def _social(text: str) -> bool:
@@ -65,6 +64,9 @@ def _always(text: str) -> bool:
     return True
 
 
+#: A country code; no code is the beginning of another, so each number has one only.
+COUNTRY = r"\+(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
+
 #: Kind, pattern and validity. The group "fixed" at the start stays as it is; the first kind that fits wins.
 KINDS: list[tuple[str, str, Callable[[str], bool]]] = [
     ("email", r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _always),
@@ -76,7 +78,10 @@ KINDS: list[tuple[str, str, Callable[[str], bool]]] = [
     ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     ("social_number", r"\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     ("card", r"\d(?:[ -]?\d){12,18}(?!\d)", _luhn),
-    ("phone", r"(?P<fixed>\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{4}(?!\d)", _phone),
+    ("phone", rf"(?P<fixed>{COUNTRY}|1[ .-])?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\d)", _phone),
+    # Other groupings, after a country code or a leading zero.
+    ("phone", rf"(?P<fixed>{COUNTRY}(?:\(0\) ?)?)(?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{4,12}}(?!\d)", _phone),
+    ("phone", r"(?:\(0\d{1,4}\)|0\d{1,4})[ /-]?(?:\d{5,8}|\d{3,4}[ -]\d{3,4}|\d\d(?:[ .-]\d\d){3})(?!\d)", _phone),
 ]
 COMPILED = [(kind, re.compile(pattern), valid) for kind, pattern, valid in KINDS]
 #: Where any kind can begin: at a word that holds a digit or one of the signs that the kinds need.
