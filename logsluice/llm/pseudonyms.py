@@ -77,6 +77,8 @@ KINDS: list[tuple[str, str, Callable[[str], bool]]] = [
     ("date", r"\d{4}-\d{2}-\d{2}(?!\d)|\d{1,2}[./]\d{1,2}[./]\d{4}(?!\d)", _always),
     ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     ("social_number", r"\d{3}-\d{2}-\d{4}(?![\d-])", _social),
+    # The usual lengths come first, so that a number behind the card is not taken for a part of it.
+    ("card", r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)|3[47]\d\d([ -]?)\d{6}\2\d{5}(?!\d)", _luhn),
     ("card", r"\d(?:[ -]?\d){12,18}(?!\d)", _luhn),
     ("phone", rf"(?P<fixed>{COUNTRY}|1[ .-])?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\d)", _phone),
     # Other groupings, after a country code or a leading zero.
@@ -139,6 +141,21 @@ def pseudonym(kind: str, value: str, key: bytes, valid: Callable[[str], bool] =
             return value
 
 
+def _valid_match(pattern: re.Pattern, text: str, begin: int, valid: Callable[[str], bool]) -> re.Match | None:
+    """The longest valid match at a place that ends where the pattern ends or at a space or hyphen within.
+
+    Card and account numbers start with four signs or more in a row. Only such
+    matches are shortened, since a series of short numbers would often pass by chance.
+    """
+    found = pattern.match(text, begin)
+    while found and not valid(found.group()):
+        cut = max(found.group().rfind(" "), found.group().rfind("-"))
+        if cut < 4 or not found.group()[:4].isalnum():
+            return None
+        found = pattern.match(text, begin, begin + cut)
+    return found
+
+
 def replace_values(text: str, key: bytes) -> tuple[str, int]:
     """A text with its personal values replaced, and how many there were."""
     parts, done, count = [], 0, 0
@@ -146,8 +163,8 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
     while at:
         begin, after = at.start(), at.start() + 1
         for kind, pattern, valid in COMPILED:
-            found = pattern.match(text, begin)
-            if not found or not valid(found.group()):
+            found = _valid_match(pattern, text, begin, valid)
+            if not found:
                 continue
             fixed = found.groupdict().get("fixed") or ""
             value = found.group()[len(fixed) :]
