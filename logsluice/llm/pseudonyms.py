@@ -87,7 +87,10 @@ KINDS: list[tuple[str, str, Callable[[str], bool]]] = [
 ]
 COMPILED = [(kind, re.compile(pattern), valid) for kind, pattern, valid in KINDS]
 #: Where any kind can begin: at a word that holds a digit or one of the signs that the kinds need.
-START = re.compile(r"(?<![A-Za-z0-9._%+-])(?=[^\s@]*@|[^\s\d]{0,12}\d|(?:password|passwd|pwd|secret|token|api_?key)\s?[=:])[A-Za-z0-9(+]")
+START = re.compile(
+    r"(?<![A-Za-z0-9._%+-])(?=[^\s@]*@|[^\s\d]{0,12}\d|A[KS]IA[A-Z0-9]{16}|[0-9a-f]{32}"
+    r"|(?:password|passwd|pwd|secret|token|api_?key)\s?[=:])[A-Za-z0-9(+._%-]"
+)
 
 
 def _day(text: str) -> tuple[date, str] | None:
