@@ -67,12 +67,18 @@ def _always(text: str) -> bool:
 #: A country code; no code is the beginning of another, so each number has one only.
 COUNTRY = r"\+(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
 
+#: The name of a secret and the sign after it. The look ahead passes over words without such a sign at once.
+SECRET = (
+    r"(?=[\w.%+-]++[\"']?\s?[=:])[\w.%+-]*?(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+    r"(?i:(?:_?access)?[_-]?key)?[\"']?\s?[=:]"
+)
+
 #: Kind, pattern and validity. The group "fixed" at the start stays as it is; the first kind that fits wins.
 KINDS: list[tuple[str, str, Callable[[str], bool]]] = [
     ("email", r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _always),
-    ("password", r"(?P<fixed>(?:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?)[A-Za-z0-9+/_.-]{6,}", _always),
+    ("password", rf"(?P<fixed>{SECRET}\s?[\"']?)[A-Za-z0-9+/_.-]{{6,}}", _always),
     ("access_key", r"(?P<fixed>AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])", _always),
-    ("hex_key", r"[0-9a-f]{32,64}(?![A-Za-z0-9])", _always),
+    ("hex_key", r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])", _always),
     ("iban", r"(?P<fixed>[A-Z]{2})\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _iban),
     ("date", r"\d{4}-\d{2}-\d{2}(?!\d)|\d{1,2}[./]\d{1,2}[./]\d{4}(?!\d)", _always),
     ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
@@ -88,8 +94,8 @@ KINDS: list[tuple[str, str, Callable[[str], bool]]] = [
 COMPILED = [(kind, re.compile(pattern), valid) for kind, pattern, valid in KINDS]
 #: Where any kind can begin: at a word that holds a digit or one of the signs that the kinds need.
 START = re.compile(
-    r"(?<![A-Za-z0-9._%+-])(?=[^\s@]*@|[^\s\d]{0,12}\d|A[KS]IA[A-Z0-9]{16}|[0-9a-f]{32}"
-    r"|(?:password|passwd|pwd|secret|token|api_?key)\s?[=:])[A-Za-z0-9(+._%-]"
+    r"(?<![A-Za-z0-9._%+-])(?=[^\s@]*+@|[^\s\d]{0,12}+\d|A[KS]IA[A-Z0-9]{16}|[0-9a-f]{32}|[0-9A-F]{32}"
+    rf"|{SECRET})[A-Za-z0-9(+._%-]"
 )
 
 
@@ -130,7 +136,7 @@ def pseudonym(kind: str, value: str, key: bytes, valid: Callable[[str], bool] =
 
     Walking on from an invalid result keeps the mapping one to one.
     """
-    alphabets = (HEX,) if kind == "hex_key" else ALPHABETS
+    alphabets = (HEX.upper() if value.isupper() else HEX,) if kind == "hex_key" else ALPHABETS
     while True:
         letters = list(value)
         for alphabet in alphabets:
