@@ -42,6 +42,13 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
+def frequent_digests(table: DataFrame, counters: int) -> DataFrame:
+    """The digests of more than one row in ``counters``, and perhaps some others."""
+    # The counters compare binary values by identity, so they are given text.
+    found = table.select(F.hex("digest").alias("digest")).freqItems(["digest"], 1 / counters)
+    return found.select(F.explode("digest_freqItems").alias("digest")).select(F.unhex("digest").alias("digest"))
+
+
 def exact_copies(
     docs: DataFrame, counters: int = 2000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -55,7 +62,7 @@ def exact_copies(
     sure to be among them. Other columns are not read.
     """
     table = stored(text_digests(docs, id_col, text_col), "digests")
-    frequent = table.freqItems(["digest"], 1 / counters).select(F.explode("digest_freqItems").alias("digest"))
+    frequent = frequent_digests(table, counters)
     best = F.max_by("doc_id", F.struct("size", -F.col("doc_id")))
     winners = stored(
         table.join(F.broadcast(frequent), "digest", "left_semi")
