@@ -5,7 +5,8 @@ endian:
 
     8 bytes  length of the payload
     4 bytes  masked CRC-32 of these 8 bytes
-    n bytes  payload: document id (8), bytes per token id (1), token ids
+    n bytes  payload: document id (8), bytes per token id (1), token ids;
+             128 more in the ninth byte mark a document without an id
     4 bytes  masked CRC-32 of the payload
 
 Checksums are masked because the payload may itself hold checksums. The index is
@@ -31,6 +32,7 @@ from logsluice.llm.words import library_encoder
 INDEX = "doc_id long, file string, position long, size long, first_token long, n_tokens long"
 HEAD = struct.Struct("<QI")
 NAME = struct.Struct("<qB")
+NO_ID = 128
 
 
 def masked_crc(data: bytes) -> int:
@@ -39,15 +41,16 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: np.ndarray) -> bytes:
+def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     """One record; ids below 65,536 take two bytes each."""
     width = 2 if not len(ids) or int(ids.max()) < 1 << 16 else 4
-    payload = NAME.pack(doc_id, width) + ids.astype(f"<u{width}").tobytes()
+    name = NAME.pack(0, width | NO_ID) if doc_id is None else NAME.pack(doc_id, width)
+    payload = name + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(payload))
     return length + struct.pack("<I", masked_crc(length)) + payload + struct.pack("<I", masked_crc(payload))
 
 
-def unframe(record: bytes) -> tuple[int, np.ndarray]:
+def unframe(record: bytes) -> tuple[int | None, np.ndarray]:
     """Document id and token ids of a record whose lengths and checksums agree."""
     length, crc = HEAD.unpack_from(record)
     payload = record[HEAD.size : -4]
@@ -56,7 +59,8 @@ def unframe(record: bytes) -> tuple[int, np.ndarray]:
     if struct.unpack("<I", record[-4:])[0] != masked_crc(payload):
         raise ValueError("damaged record")
     doc_id, width = NAME.unpack_from(payload)
-    return doc_id, np.frombuffer(payload, f"<u{width}", offset=NAME.size).astype("<u4")
+    ids = np.frombuffer(payload, f"<u{width & ~NO_ID}", offset=NAME.size).astype("<u4")
+    return None if width & NO_ID else doc_id, ids
 
 
 def _folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -72,7 +76,8 @@ def write_token_files(
     under a name of its own, and only the files of tasks that succeeded are in the
     index, so a repeated task does no harm. The index is stored as Parquet in
     ``folder``/index. ``end_id`` follows every document; a null text has no other
-    token. Rows that repeat an id become records of their own.
+    token. Rows that repeat an id become records of their own. Documents without an id
+    come last, marked as such, and their id is null in the index.
     """
 
     def write(batches):
@@ -99,7 +104,10 @@ def write_token_files(
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ordered = read.filter("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    by_id = F.col("doc_id").asc_nulls_last()
+    # Rows without an id are spread by their text, or one task would take them all.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    ordered = read.repartitionByRange(by_id, spread).sortWithinPartitions(by_id)
     ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
@@ -152,7 +160,7 @@ def token_file_digests(docs: DataFrame, tokenizer: str, end_id: int = 2) -> Data
     index = write_token_files(docs, tokenizer, folder, end_id)
     files = index.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n"))
     # One row per file: a running total over all files gives each its first token.
-    earlier = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(F.col("first_id").asc_nulls_last(), "file").rowsBetween(Window.unboundedPreceding, -1)
     begins = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
 
     read = read_token_files(index, folder, with_ids=False)
