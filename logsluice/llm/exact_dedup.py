@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsluice.llm.stored import stored
+from logsluice.llm.stored import ROW, numbered, stored
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\u000b\f\r"
@@ -63,7 +63,7 @@ def exact_copies(
     """
     table = stored(text_digests(docs, id_col, text_col), "digests")
     frequent = frequent_digests(table, counters)
-    best = F.max_by("doc_id", F.struct("size", -F.col("doc_id")))
+    best = F.min_by("doc_id", F.struct(-F.col("size"), F.col("doc_id").isNull(), "doc_id"))
     winners = stored(
         table.join(F.broadcast(frequent), "digest", "left_semi")
         .groupBy("digest")
@@ -85,6 +85,9 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`exact_copies` does not keep."""
-    dropped = exact_copies(docs, id_col=id_col, text_col=text_col).filter(~F.col("kept"))
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of :func:`exact_copies`, also where ids repeat or are null."""
+    rows = numbered(docs)
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    copies = exact_copies(rows.select(row.alias("doc_id"), F.col(text_col).alias("text")))
+    dropped = copies.filter(~F.col("kept")).select(F.col("doc_id.row").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)

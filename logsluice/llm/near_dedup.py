@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.llm.components import connected_components
-from logsluice.llm.stored import stored
+from logsluice.llm.stored import ROW, numbered, stored
 
 #: Bands and registers in each. A pair of similarity 0.8 shares a band with a chance of 0.9999.
 BANDS, ROWS = 32, 6
@@ -254,6 +254,13 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates."""
-    dropped = near_duplicates(docs, words, percent, id_col, text_col).filter(~F.col("kept"))
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with the row of the lowest id of each class of near duplicates.
+
+    Rows are compared one by one, also where ids repeat or are null; a null id comes last.
+    """
+    rows = numbered(docs)
+    classes = near_duplicates(rows, words, percent, ROW, text_col).select(F.col("doc_id").alias(ROW), "component_id")
+    ids = rows.select(ROW, F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", ROW)).alias("first")
+    kept = classes.join(ids, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logsluice.config import new_run_dir
 
 
+#: The column that :func:`numbered` adds.
+ROW = "_row_number"
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` once under the session's checkpoint folder and read it back.
 
@@ -17,3 +22,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'llm')}/{name}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def numbered(table: DataFrame) -> DataFrame:
+    """``table``, stored with a number for each row, so that rows can be told apart where ids repeat or are null."""
+    return stored(table.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
