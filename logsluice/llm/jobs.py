@@ -13,8 +13,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsluice.llm import exact_dedup, line_dedup, near_dedup, packing, piece_codec, pseudonyms, quality_rules
+from logsluice.llm import curve_shards, exact_dedup, line_dedup, near_dedup, packing, piece_codec, pseudonyms, quality_rules
 from logsluice.llm import token_counts, token_files, toxicity
+from logsluice.llm.stored import stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +95,23 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def token_file_records(spark: SparkSession, root: str) -> DataFrame:
     """Encode the documents to binary record files and describe what reading them back gives."""
     return token_files.token_file_digests(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place of each document when 16 shards follow a curve through source, language and length."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    size, crc = F.octet_length(text).cast("long") + 1, F.crc32(text)
+    docs = _table(spark, root, "documents").select(
+        "doc_id", size.alias("size"), crc.alias("text_crc32"), "source", "lang", "n_chars"
+    )
+    # Stored first, since the ordering reads its input more than once.
+    placed = curve_shards.curve_shards(stored(docs, "documents"), ["source", "lang", "n_chars"])
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

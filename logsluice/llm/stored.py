@@ -12,6 +12,14 @@ from logsluice.config import new_run_dir
 ROW = "_row_number"
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``table`` has."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` once under the session's checkpoint folder and read it back.
 
