@@ -12,13 +12,16 @@ all that the executors need.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsluice.llm.stored import stored
 from logsluice.llm.words import WordCodes
 
 #: Lengths in bytes of the n-grams, with < and > around each word.
@@ -33,6 +36,9 @@ LEAST_DOCUMENTS = 8
 MOST_SHARE = 0.2
 #: Neutral words added to each document, so that a few words alone prove little.
 NEUTRAL = 15
+#: Bytes of text that are scored at once.
+PORTION = 4 << 20
+BAGS = pa.schema([("toxic", pa.int32()), ("words", pa.int32()), ("grams", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
 
 
 def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +61,6 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(grams)[order], np.bincount(owners, minlength=len(words))
 
 
-def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of several runs, one after another."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 @dataclass
 class ToxicityModel:
     """A weight for each n-gram bucket and a bias; a positive sum speaks for toxic."""
@@ -81,59 +81,73 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.02) -> ToxicityModel:
-    """Train n-gram vectors and softmax jointly with Adam steps; documents without words are left out."""
+def portions(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """``texts`` in runs of a few megabytes at most, or of a single longer text."""
+    run: list[bytes] = []
+    size = 0
+    for text in texts:
+        if run and size + len(text) > PORTION:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
+def gram_shares(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+    """The n-gram buckets of a text, what each adds to the sum of the word means, and the number of words."""
+    counts = Counter(words_of(text))
+    words, shares = list(counts), np.zeros(BUCKETS)
+    for begin in range(0, len(words), 20_000):
+        part = words[begin : begin + 20_000]
+        grams, sizes = word_grams(part)
+        each = np.fromiter(map(counts.__getitem__, part), float, len(part)) / sizes
+        shares += np.bincount(grams, np.repeat(each, sizes), BUCKETS)
+    found = np.flatnonzero(shares)
+    return found.astype(np.int32), shares[found].astype(np.float32), counts.total()
+
+
+def train(
+    grams: list[np.ndarray], shares: list[np.ndarray], words: np.ndarray, toxic: np.ndarray,
+    epochs: int = 8, batch: int = 64, rate: float = 0.02,
+) -> ToxicityModel:
+    """Train n-gram vectors and softmax jointly with Adam steps.
+
+    The first three arguments hold what :func:`gram_shares` gives for each document,
+    limited to the n-grams that get a vector. Documents without words are left out.
+    """
     random = np.random.default_rng(7)
-    codes: dict[bytes, int] = {}
-    docs = [np.array([codes.setdefault(w, len(codes)) for w in words_of(text)], np.int64) for text in texts]
-    used = np.array([k for k, doc in enumerate(docs) if len(doc)], np.int64)
+    used = np.flatnonzero(words)
     if not len(used):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    grams, sizes = word_grams(list(codes))
-    starts = np.cumsum(sizes) - sizes
-    spread = np.zeros(BUCKETS, np.int64)
-    for k in used:
-        words = np.unique(docs[k])
-        spread[np.unique(grams[_ragged(starts[words], sizes[words])])] += 1
-    useful = (spread >= LEAST_DOCUMENTS) & (spread <= max(LEAST_DOCUMENTS, MOST_SHARE * len(used)))
-    known = useful[grams]
-    total = sizes  # a word's mean is over all its n-grams, known or not
-    owner = np.repeat(np.arange(len(sizes)), sizes)[known]
-    grams, sizes = grams[known], np.bincount(owner, minlength=len(sizes))
-    starts = np.cumsum(sizes) - sizes
     vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     # A document's mean is small where few words matter; the factor lets steps act on it.
     gain = 20.0
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax, bias)]
+    trained = np.zeros(BUCKETS, bool)
     step = 0
     for _ in range(epochs):
         random.shuffle(used)
         for begin in range(0, len(used), batch):
             chosen, step = used[begin : begin + batch], step + 1
-            words, inverse = np.unique(np.concatenate([docs[k] for k in chosen]), return_inverse=True)
-            lengths = np.array([len(docs[k]) for k in chosen])
-            own = grams[_ragged(starts[words], sizes[words])]
-            count = sizes[words]
-            sums = np.zeros((len(own) + 1, DIMENSIONS))
-            np.cumsum(vectors[own], axis=0, out=sums[1:], dtype=float)
-            ends = np.cumsum(count)
-            word = (sums[ends] - sums[ends - count]) / total[words][:, None]
-            doc_starts = np.cumsum(lengths) - lengths
-            doc = gain * np.add.reduceat(word[inverse], doc_starts) / (lengths + NEUTRAL)[:, None]
+            own = np.concatenate([grams[k] for k in chosen])
+            owner = np.repeat(np.arange(len(chosen)), [len(grams[k]) for k in chosen])
+            share = gain * np.concatenate([shares[k] for k in chosen]) / (words[chosen] + NEUTRAL)[owner]
+            doc = np.stack([np.bincount(owner, share * vectors[own, k], len(chosen)) for k in range(DIMENSIONS)], axis=1)
             logits = doc @ softmax + bias
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
             chance /= chance.sum(axis=1, keepdims=True)
             chance[np.arange(len(chosen)), toxic[chosen]] -= 1
             slope = chance / len(chosen)
-            of_doc = gain * (slope @ softmax.T) / (lengths + NEUTRAL)[:, None]
-            of_place = np.repeat(of_doc, lengths, axis=0)
-            touched, place = np.unique(own, return_inverse=True)
-            found = np.empty((len(touched), DIMENSIONS), np.float32)
-            for k in range(DIMENSIONS):
-                of_word = np.bincount(inverse, of_place[:, k], len(words)) / total[words]
-                found[:, k] = np.bincount(place, np.repeat(of_word, count), len(touched))
+            of_doc = slope @ softmax.T
+            touched = np.flatnonzero(np.bincount(own, minlength=BUCKETS))
+            trained[touched] = True
+            found = np.stack(
+                [np.bincount(own, share * of_doc[owner, k], BUCKETS)[touched] for k in range(DIMENSIONS)], axis=1
+            )
             rows = (touched, slice(None), slice(None))
             for x, at, slope_x, (mean, square) in zip(
                 (vectors, softmax, bias), rows, (found, doc.T @ slope, slope.sum(axis=0)), state
@@ -142,7 +156,7 @@ def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, batch: int = 6
                 square[at] = 0.99 * square[at] + 0.01 * slope_x**2
                 scale = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
                 x[at] -= scale * mean[at] / (np.sqrt(square[at]) + 1e-8)
-    vectors[~useful] = 0
+    vectors[~trained] = 0
     weights = gain * vectors @ (softmax[:, 1] - softmax[:, 0])
     return ToxicityModel(weights.astype(np.float32), float(bias[1] - bias[0]))
 
@@ -158,57 +172,81 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     ``docs`` is (doc_id, text), ``labels`` (doc_id, toxic). At most ``sample``
     documents of each class are taken, by a hash of their ids; the bias then makes
     up for the share of toxic documents among all labels. Rows without a label are
-    ignored; without any label every document scores alike.
+    ignored; without any label every document scores alike. Executors turn the texts
+    into n-gram numbers, so that no text comes to the driver.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & ~is_held_out()
     )
     counts = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
     chosen = [usable.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
-    picked = chosen[0].union(chosen[1])
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(
-        F.broadcast(picked), "doc_id"
-    ).select("text", "toxic").collect()  # two samples at most
-    toxic = np.array([row["toxic"] for row in rows], np.int64)
-    model = train([bytes(row["text"]) for row in rows], toxic)
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    picked = docs.select("doc_id", text).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+
+    def bags(batches):
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                grams, shares, words = gram_shares(text.as_py())
+                yield pa.RecordBatch.from_pydict({"toxic": [label], "words": [words], "grams": [grams], "shares": [shares]}, BAGS)
+
+    table = stored(picked.mapInArrow(bags, "toxic int, words int, grams array<int>, shares array<float>"), "training_grams")
+    total = table.filter("words > 0").count()
+    spread = table.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    useful = np.zeros(BUCKETS, bool)
+    useful[[row["gram"] for row in spread.filter(
+        F.col("count").between(LEAST_DOCUMENTS, max(LEAST_DOCUMENTS, MOST_SHARE * total))
+    ).collect()]] = True  # as many rows as there are buckets at most
+
+    def limited(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams = np.array(row["grams"], np.int32)
+                known = useful[grams]
+                row |= {"grams": grams[known], "shares": np.array(row["shares"], np.float32)[known]}
+                yield pa.RecordBatch.from_pydict({name: [value] for name, value in row.items()}, BAGS)
+
+    sample_rows = table.mapInArrow(limited, table.schema).toArrow()  # two samples at most
+    toxic, words = (sample_rows.column(name).to_numpy().astype(np.int64) for name in ("toxic", "words"))
+    grams, shares = ([x.values.to_numpy() for x in sample_rows.column(name)] for name in ("grams", "shares"))
+    model = train(grams, shares, words, toxic)
     if 0 < toxic.sum() < len(toxic):
         model.bias += float(np.log(counts[1] / counts[0]) - np.log(toxic.sum() / (len(toxic) - toxic.sum())))
     return model
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """(doc_id, score, predicted) for every whole text in ``docs`` (doc_id, text).
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """The score of each whole text, from 0 to 1. Null and empty texts get that of a text without words."""
 
-    Null and empty texts get the score of a document without words. Repeated rows
-    each get a score; other columns are not read.
-    """
-
-    def score(batches):
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes, known = WordCodes(), np.zeros(0)
         for batch in batches:
             totals, sizes = [], []
-            for begin in range(0, batch.num_rows, 500):
+            for part in portions(batch.to_pylist()):
                 if len(codes) > 1_000_000:
                     codes, known = WordCodes(), np.zeros(0)
                 rows = []
-                for text in batch.column(1).slice(begin, 500).to_pylist():
+                for text in part:
                     words = words_of(text)
                     rows.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
                 if codes.new:
                     known, codes.new = np.concatenate([known, model.word_scores(codes.new)]), []
                 totals += [known[row].sum() for row in rows]
                 sizes += [len(row) for row in rows]
-            scores = model.score(np.array(totals), np.array(sizes))
-            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.array(model.score(np.array(totals), np.array(sizes)), pa.float64())
 
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).mapInArrow(
-        score, "doc_id long, score double"
-    )
+    return score(F.coalesce(text, F.lit("")).cast("binary"))
+
+
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """(doc_id, score, predicted) for every text in ``docs`` (doc_id, text), whatever its length.
+
+    Repeated rows each get a score; other columns are not read.
+    """
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents whose score reaches ``threshold``."""
-    rejected = toxicity_scores(docs, fit_toxicity(docs, labels), threshold).filter("predicted = 1")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text scores ``threshold`` or more; ids may repeat or be null."""
+    return docs.filter(toxicity(F.col("text"), fit_toxicity(docs, labels)) < threshold)
