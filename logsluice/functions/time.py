@@ -28,3 +28,8 @@ def utc_hour_text(ts: Column) -> Column:
     """The UTC hour of day as two digits ``HH``."""
     hour = F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24))
     return F.lpad(hour.cast("string"), 2, "0")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC day as a date."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -261,3 +261,46 @@ def partition_load(distinct: DataFrame) -> DataFrame:
         "top_key",
         F.coalesce(F.col("_top_n") / F.col("messages"), F.lit(0.0)).alias("top_key_share"),
     )
+
+
+def gather_micros(text: Column) -> Column:
+    """A gather time as epoch microseconds: a UTC date and time with dashes or slashes, or ten digits of seconds."""
+    written = text.rlike(r"^(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d) \d\d:\d\d:\d\d\z")
+    moment = F.concat(F.replace(text, F.lit("/"), F.lit("-")), F.lit("Z")).try_cast("timestamp")
+    return F.when(written, F.unix_micros(moment)).when(text.rlike(r"^[0-9]{10}\z"), text.try_cast("long") * 1_000_000)
+
+
+def gather_delays(valid: DataFrame, coarse_seconds: int = 60) -> DataFrame:
+    """Delay between gathering a line and its message, per house, with exact quantiles.
+
+    ``valid`` has houseid, gathertime and timestamp, one row per message. Equal delays
+    are counted first. Running counts are then taken within pieces of ``coarse_seconds``
+    and over one row per piece, so a busy house is spread over many tasks.
+    """
+    delay = F.unix_micros("timestamp") - gather_micros(F.col("gathertime"))
+    piece = F.floor(F.col("delay") / F.lit(coarse_seconds * 1_000_000))
+    counts = valid.groupBy("houseid", delay.alias("delay")).agg(F.count("*").alias("n")).withColumn("piece", piece)
+    within = Window.partitionBy("houseid", "piece").orderBy("delay")
+    earlier = Window.partitionBy("houseid").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = counts.where("delay IS NOT NULL").groupBy("houseid", "piece").agg(F.sum("n").alias("n")).select(
+        F.col("houseid").alias("house"),
+        F.col("piece").alias("at"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(Window.partitionBy("houseid")).alias("timed"),
+    )
+    same = F.col("houseid").eqNullSafe(F.col("house")) & (F.col("piece") == F.col("at"))
+    ranked = counts.withColumn("upto", F.sum("n").over(within)).join(pieces, same, "left")
+    reached = 100 * (F.col("before") + F.col("upto"))
+    seconds = F.col("delay") / 1_000_000
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(reached >= percent * F.col("timed"), seconds)).alias(f"p{percent}")
+
+    return ranked.groupBy("houseid").agg(
+        F.sum("n").alias("lines"),
+        F.coalesce(F.max("timed"), F.lit(0)).alias("timed"),
+        F.sum(F.when(F.col("delay") < 0, F.col("n")).otherwise(0)).alias("ahead"),
+        quantile(50),
+        quantile(95),
+        F.max(seconds).alias("max_delay"),
+    )

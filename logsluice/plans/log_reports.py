@@ -106,6 +106,23 @@ FROM q
 """
 
 
+GATHER_DELAY_BY_HOUSE_SQL = r"""
+WITH m AS (SELECT DISTINCT "topic", "partition", "offset", "timestamp", value FROM access_messages),
+p AS (SELECT *, string_split(replace(value, '<<<!>>>', ''), ',') AS parts FROM m WHERE value IS NOT NULL),
+v AS (SELECT parts[2] AS houseid, parts[3] AS g, epoch_us("timestamp") AS t FROM p WHERE len(parts) >= 14),
+d AS (
+    SELECT houseid, (t - CASE
+        WHEN regexp_full_match(g, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d|\d{4}/\d\d/\d\d \d\d:\d\d:\d\d')
+            THEN epoch_us(TRY_CAST(replace(g, '/', '-') AS TIMESTAMP))
+        WHEN regexp_full_match(g, '[0-9]{10}') THEN CAST(g AS BIGINT) * 1000000 END) / 1e6 AS delay
+    FROM v
+)
+SELECT houseid, count(*) AS lines, count(delay) AS timed, count(*) FILTER (WHERE delay < 0) AS ahead,
+       quantile_disc(delay, 0.5) AS p50, quantile_disc(delay, 0.95) AS p95, max(delay) AS max_delay
+FROM d GROUP BY houseid
+"""
+
+
 def parse_failure_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of unparsable access-log lines per topic partition and hour."""
     # Parse before dropping repeated deliveries, so the shuffle carries a flag instead of the line.
@@ -195,3 +212,8 @@ def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{run}/parsed").unionByName(spark.read.parquet(f"{run}/quarantine"))
+
+
+def gather_delay_by_house(spark: SparkSession, root: str) -> DataFrame:
+    """How long each house's lines take from gathering to the topic, to find slow collectors and wrong clocks."""
+    return traffic.gather_delays(valid_lines(spark, root, ["houseid", "gathertime"]))

@@ -9,11 +9,15 @@ filter down (to Parquet here, and the same code pushes into a JDBC source).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsluice.config import new_run_dir
+from logsluice.functions.time import utc_day
 from logsluice.operators.keyed import bind_positions, newest_per_key, read_batches, write_batch
+from logsluice.operators.merge import MergedTable
 from logsluice.sources.tables import read_table
 
 # Host region kept by the web statistics reads.
@@ -26,6 +30,21 @@ SELECT areacode, code, arg_max({'name': companyname}, (updated_at, record_id)).n
 FROM company_records GROUP BY areacode, code
 """
 
+COMPANY_DAILY_MERGE_SQL = """
+WITH c AS (
+    SELECT CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS day, areacode, code,
+           arg_max({'name': companyname}, (updated_at, record_id)) AS new
+    FROM company_records GROUP BY ALL
+), o AS (SELECT *, lag(new) OVER (PARTITION BY areacode, code ORDER BY day) AS old FROM c),
+n AS (
+    SELECT day, count(*) FILTER (WHERE old IS NULL) AS inserted,
+           count(*) FILTER (WHERE old IS NOT NULL AND old.name IS DISTINCT FROM new.name) AS replaced,
+           count(*) FILTER (WHERE old IS NOT NULL AND old.name IS NOT DISTINCT FROM new.name) AS unchanged
+    FROM o GROUP BY day
+)
+SELECT *, CAST(sum(inserted) OVER (ORDER BY day) AS BIGINT) AS table_rows FROM n
+"""
+
 POSITIONAL_TABLE_UPSERT_SQL = """
 SELECT record_id AS id, areacode AS col1, code AS col2, companyname AS col3 FROM company_records
 """
@@ -107,3 +126,24 @@ def web_stat_maps_summary(spark: SparkSession, root: str) -> DataFrame:
         F.col("fields")["host"].alias("host"),
         F.col("fields")["domain"].alias("domain"),
     )
+
+
+def company_daily_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge company changes day by day into the table that earlier loads left.
+
+    Returns how many keys each day's load inserted, replaced and left unchanged, and the
+    rows of the table after it. The table stays in the folder ``target``; a day merged
+    again reports and leaves the same.
+    """
+    keys = ["areacode", "code"]
+    records = read_table(spark, root, "company_records").withColumn("day", utc_day(F.col("updated_at")))
+    table = MergedTable(f"{target or new_run_dir(spark, 'company_daily_merge')}/companies", records.select(*keys, "companyname"), keys)
+    for row in records.select("day").distinct().orderBy("day").collect():
+        changes = newest_per_key(records.where(F.col("day") == F.lit(row["day"])), keys, ["updated_at", "record_id"])
+        table.merge(changes, (row["day"] - dt.date(1970, 1, 1)).days)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per load
+    return (
+        table.changes()
+        .withColumn("day", F.date_from_unix_date(F.col("load").cast("int")))
+        .select("day", "inserted", "replaced", "unchanged", F.sum("inserted").over(so_far).alias("table_rows"))
+    )

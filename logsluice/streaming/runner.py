@@ -141,6 +141,12 @@ class CommitLog:
         h = self.history().where(F.col("group_id") == F.lit(group))
         return h.groupBy("topic", "partition").agg(F.max("offset").alias("position"))
 
+    def processed(self, group: str) -> DataFrame:
+        """(topic, partition, messages): how many messages of each partition the group has processed."""
+        like = self.spark.createDataFrame([], "topic string, partition int, block long, offsets binary, group_id string")
+        blocks = read_batches(self.spark, f"{self.path}-processed", like=like).where(F.col("group_id") == group)
+        return blocks.groupBy("topic", "partition").agg(F.sum(F.bitmap_count("offsets")).alias("messages"))
+
     def newest(self) -> DataFrame:
         """Newest commit per (group, topic, partition)."""
         return newest_commits(self.history())

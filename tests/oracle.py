@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -46,6 +47,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if type(v) is dt.date:  # DuckDB's data frames hold days as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, bytes | bytearray):
         return bytes(v)
     return v

@@ -5,9 +5,11 @@ import pytest
 from logsluice.plans import (
     compaction_jobs,
     doc_collections,
+    group_jobs,
     ingest_jobs,
     log_reports,
     offset_reports,
+    restart_jobs,
     store_tables,
     topic_reports,
     wide_reads,
@@ -16,8 +18,8 @@ from logsluice.plans import (
 from tests.oracle import assert_same
 
 MODULES = [
-    compaction_jobs, doc_collections, ingest_jobs, log_reports, offset_reports, store_tables, topic_reports,
-    wide_reads, word_counts,
+    compaction_jobs, doc_collections, group_jobs, ingest_jobs, log_reports, offset_reports, restart_jobs, store_tables,
+    topic_reports, wide_reads, word_counts,
 ]
 # The sliding window is too large to compare row by row here (test_words checks it against a brute
 # force); size quantiles are estimates, checked within their error bound in test_unfixed_results.
