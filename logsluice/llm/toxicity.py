@@ -13,7 +13,7 @@ all that the executors need.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +36,8 @@ LEAST_DOCUMENTS = 8
 MOST_SHARE = 0.2
 #: Neutral words added to each document, so that a few words alone prove little.
 NEUTRAL = 15
-#: Bytes of text that are scored at once.
-PORTION = 4 << 20
+#: Bytes of text that are scored at once, and words whose scores a task remembers.
+PORTION, REMEMBERED = 1 << 20, 200_000
 BAGS = pa.schema([("toxic", pa.int32()), ("words", pa.int32()), ("grams", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
 
 
@@ -81,8 +81,8 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def portions(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """``texts`` in runs of a few megabytes at most, or of a single longer text."""
+def portions(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """``texts`` in runs of a megabyte at most, or of a single longer text."""
     run: list[bytes] = []
     size = 0
     for text in texts:
@@ -222,8 +222,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         codes, known = WordCodes(), np.zeros(0)
         for batch in batches:
             totals, sizes = [], []
-            for part in portions(batch.to_pylist()):
-                if len(codes) > 1_000_000:
+            for part in portions(text.as_py() for text in batch):
+                if len(codes) > REMEMBERED:
                     codes, known = WordCodes(), np.zeros(0)
                 rows = []
                 for text in part:
