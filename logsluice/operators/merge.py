@@ -64,7 +64,9 @@ class MergedTable:
             value = F.when(F.col("given"), F.col("new")).otherwise(F.col("old"))
             merged = old.join(new, self.keys, "full").select(*self.keys, value.alias("value"), change.alias("change"))
             rows = merged.select(*self.keys, "value.*", "change").select(*self.columns, "change")
-            write_batch(rows.withColumn("part", self._part()).repartition("part"), self.path, load, ["part"])
+            # In order of the keys, so that a search by their first columns skips most of a part.
+            parted = rows.withColumn("part", self._part()).repartition("part").sortWithinPartitions("part", *self.keys)
+            write_batch(parted, self.path, load, ["part"])
         finally:
             changes.unpersist()
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from logsluice.config import new_run_dir
 from logsluice.functions.time import utc_day_text, utc_hour_text
@@ -419,8 +418,11 @@ def order_pair_upsert(
     return newest_per_key(orders, ["orderid"], ["timestamp", "partition", "offset"]).select("orderid", "name")
 
 
-def _ledger_rows(fresh: DataFrame) -> DataFrame:
-    """Loaded rows, quarantined messages and new partition offsets of one batch, as one ledger batch."""
+def _ledger_rows(fresh: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Loaded rows, quarantined messages and new partition offsets of one batch, as one ledger batch.
+
+    With the ``earlier`` ledger, a partition's offset is never below one stored before.
+    """
     pairs = strict_pairs(fresh)
     rows = pairs.select(
         F.lit("row").alias("kind"), *ENVELOPE_KEY, "name", "id", F.lit(None).cast("string").alias("reason"),
@@ -430,7 +432,11 @@ def _ledger_rows(fresh: DataFrame) -> DataFrame:
         F.lit("quarantine").alias("kind"), *ENVELOPE_KEY, F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("int").alias("id"), "reason", "value",
     )
-    offsets = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
+    ends = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+    if earlier is not None:
+        stored = earlier.where("kind = 'offset'").groupBy("topic", "partition").agg(F.max("offset").alias("stored"))
+        ends = ends.join(stored, ["topic", "partition"], "left").withColumn("offset", F.greatest("offset", "stored"))
+    offsets = ends.select(
         F.lit("offset").alias("kind"), "topic", "partition", "offset", F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("int").alias("id"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast("string").alias("value"),
@@ -452,19 +458,18 @@ def transactional_load(
     its quarantined messages and the new offset of every partition it read.
     The ledger batch becomes visible in one job commit, so a failure before
     the commit leaves neither rows nor offsets, and a replay rewrites the same
-    batch. Positions resume from the ledger's offsets (or the group's stored
-    offsets, or 0), without clamping. Returns the ledger folder.
+    batch. The first start is at the group's stored offsets, or 0, without
+    clamping. Later ones load what the ledger does not hold yet, also with a new
+    checkpoint, and the offsets in it never go back. Returns the ledger folder.
     """
     run = target or new_run_dir(spark, f"transactional_load_{group}")
     ledger = f"{run}/ledger"
+    shape = _ledger_rows(_no_messages(spark))
     stored = off.group_positions(read_table(spark, root, "consumer_offsets"), group, [topic])
 
     def not_loaded(batch: DataFrame, batch_id: int) -> DataFrame:
         """Messages that no earlier ledger batch holds as a row or in quarantine, in whatever order they arrive."""
-        try:
-            done = read_batches(spark, ledger).where((F.col("kind") != "offset") & (F.col("batch_id") < batch_id))
-        except AnalysisException:
-            return batch  # no ledger batch committed yet
+        done = read_batches(spark, ledger, like=shape).where((F.col("kind") != "offset") & (F.col("batch_id") < batch_id))
         lowest, highest = batch.agg(F.min("offset"), F.max("offset")).first()
         done = done.where(F.col("offset").between(F.lit(lowest), F.lit(highest)))
         return batch.join(done.select(*ENVELOPE_KEY), ENVELOPE_KEY, "left_anti")
@@ -473,7 +478,8 @@ def transactional_load(
         fresh = not_loaded(distinct_messages(batch), batch_id).persist()
         try:
             if not fresh.isEmpty():
-                write_batch(_ledger_rows(fresh), ledger, batch_id)
+                earlier = read_batches(spark, ledger, like=shape).where(F.col("batch_id") < batch_id)
+                write_batch(_ledger_rows(fresh, earlier), ledger, batch_id)
         finally:
             fresh.unpersist()
 

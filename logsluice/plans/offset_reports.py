@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from logsluice.config import new_run_dir
 from logsluice.operators import offsets as off
+from logsluice.operators.keyed import read_batches, write_batch
 from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS
 from logsluice.sources.tables import read_messages, read_table
+from logsluice.streaming.positions import GroupPositions
 
 UTC = dt.timezone.utc
 # Point in time at which retention and snapshot jobs are evaluated.
@@ -176,22 +178,34 @@ def offset_history_retention(spark: SparkSession, root: str, as_of: dt.datetime
 
 
 def stored_offset_resume_counts(
-    spark: SparkSession, root: str, group: str = RELAY_GROUP, topics: list[str] = ACCESS_TOPICS
+    spark: SparkSession, root: str, group: str = RELAY_GROUP, topics: list[str] = ACCESS_TOPICS, target: str | None = None
 ) -> DataFrame:
-    """Resume a group from its stored offsets as they are; count what each partition delivers.
+    """Resume a group from its stored offsets as they are, count what each partition delivers, and commit.
 
     ``next_offset`` is the position the run commits: the highest offset read
-    plus one, or the start when nothing was read.
+    plus one, or the start when nothing was read. It is kept in
+    ``target``/positions, where the next run starts. A group without any stored
+    offset reads every partition from 0.
     """
-    starts = off.group_positions(_offsets(spark, root), group, topics).withColumnRenamed("stored", "start")
+    run = target or new_run_dir(spark, "stored_offset_resume_counts")
+    positions = GroupPositions(spark, f"{run}/positions")
+    number = positions.last() + 1
+    stored = off.group_positions(_offsets(spark, root), group, topics)
+    own = positions.before(group).withColumnRenamed("stored", "own")
+    starts = stored.join(own, off.PARTITION_KEY, "full").select(*off.PARTITION_KEY, F.coalesce("own", "stored").alias("start"))
     msgs = read_messages(spark, root, [ACCESS_TABLE], topics=topics, columns=[])
-    read = off.read_from(msgs, starts).groupBy("topic", "partition").agg(
+    if starts.isEmpty():
+        starts = msgs.select(*off.PARTITION_KEY, F.lit(0).cast("long").alias("start")).distinct()
+    read = off.read_from(msgs, starts).groupBy(*off.PARTITION_KEY).agg(
         F.count("*").alias("messages"), (F.max("offset") + 1).alias("_next")
     )
-    return starts.join(read, ["topic", "partition"], "left").select(
-        "topic",
-        "partition",
+    counts = starts.join(read, off.PARTITION_KEY, "left").select(
+        *off.PARTITION_KEY,
         "start",
         F.coalesce(F.col("messages"), F.lit(0).cast("long")).alias("messages"),
         F.coalesce(F.col("_next"), F.col("start")).alias("next_offset"),
     )
+    write_batch(counts, f"{run}/runs", number)
+    report = read_batches(spark, f"{run}/runs", like=counts.limit(0)).where(F.col("batch_id") == number).drop("batch_id")
+    positions.commit(report.withColumn("offset", F.col("next_offset")), group, number)
+    return report

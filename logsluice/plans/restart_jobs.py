@@ -1,7 +1,8 @@
-"""Relay and fan-out jobs that are complete after a stop at any point.
+"""Relay, fan-out and catch-up jobs that are complete after a stop at any point.
 
-Both jobs rehearse the worst stop by default: the first batch breaks off before its
-commit and the job is started again. Pass ``None`` or ``False`` to run without it.
+The jobs rehearse a stop by default and are started again: the relay and the fan-out
+break off before the first commit, the catch-up between two batches. Pass ``None`` or
+``False`` to run without it.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from logsluice.operators.keyed import read_batches, write_batch
 from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS
 from logsluice.plans.ingest_jobs import RELAY_GROUP, WIDE_GROUP, archive_rows
 from logsluice.schemas import ENVELOPE
+from logsluice.sources.offset_ranges import range_stream
 from logsluice.sources.streams import message_stream
-from logsluice.sources.tables import distinct_messages, read_table
+from logsluice.sources.tables import distinct_messages, read_messages, read_table
 from logsluice.streaming.positions import GroupPositions
 from logsluice.streaming.runner import CommitLog, drain, positioned_ingest
 
@@ -46,6 +48,32 @@ FROM s LEFT JOIN m ON s."topic" = m."topic" AND s."partition" = m."partition" AN
 GROUP BY s."topic", s."partition", s.start
 """
 
+CATCH_UP_GROUP = "doc-ingest"
+#: 100 messages per second and partition, in batches of four seconds.
+CATCH_UP_LIMIT = 400
+BATCH_REPORT = "topic string, partition int, from_offset long, until_offset long"
+
+OUTAGE_CATCH_UP_SQL = """
+WITH b AS (
+    SELECT "topic", "partition", arg_max(earliest, captured_at) AS earliest, arg_max(latest, captured_at) AS latest
+    FROM topic_bounds WHERE "topic" = 'weblog' GROUP BY ALL
+), c AS (
+    SELECT "topic", "partition", arg_max("offset", (batch_time, "offset")) AS stored
+    FROM consumer_offsets WHERE group_id = 'doc-ingest' GROUP BY ALL
+), s AS (
+    SELECT b."topic", b."partition", latest, least(greatest(coalesce(stored, earliest), earliest), latest) AS start
+    FROM b LEFT JOIN c USING ("topic", "partition")
+), k AS (SELECT *, unnest(range(0, CAST(ceil((latest - start) / 400.0) AS BIGINT))) AS batch_id FROM s),
+r AS (
+    SELECT "topic", "partition", batch_id, start + 400 * batch_id AS from_offset,
+           least(start + 400 * (batch_id + 1), latest) AS until_offset FROM k
+), m AS (SELECT DISTINCT "topic", "partition", "offset" FROM access_messages)
+SELECT batch_id, r."partition", from_offset, until_offset, count(m."offset") AS messages
+FROM r LEFT JOIN m ON r."topic" = m."topic" AND r."partition" = m."partition"
+                  AND m."offset" >= from_offset AND m."offset" < until_offset
+GROUP BY ALL
+"""
+
 
 class Stopped(Exception):
     """Raised inside a batch to break it off where a failure would hurt most."""
@@ -162,3 +190,64 @@ def access_log_relay_restart(
     relay_lines(spark.createDataFrame([], ENVELOPE), group).write.mode("append").parquet(f"{run}/relay_topic")
     published = spark.read.parquet(f"{run}/relay_topic")
     return published.groupBy("source_topic", "source_partition", "source_offset", "key", "value").agg(F.count("*").alias("copies"))
+
+
+def outage_catch_up(
+    spark: SparkSession,
+    root: str,
+    group: str = CATCH_UP_GROUP,
+    topic: str = "weblog",
+    limit: int = CATCH_UP_LIMIT,
+    target: str | None = None,
+    stop_after_batches: int | None = 1,
+) -> DataFrame:
+    """Bring a group up to date with at most ``limit`` offsets of each partition per batch.
+
+    Each batch writes its messages to ``target``/messages and then commits where it
+    ended. A start needs no checkpoint of the one before: it goes on from the group's
+    commits, and so do the numbers of the batches. Returns, per batch and partition,
+    the range of offsets and the messages in it.
+    """
+    run = target or new_run_dir(spark, "outage_catch_up")
+    positions = GroupPositions(spark, f"{run}/positions")
+    bounds = off.newest_bounds(read_table(spark, root, "topic_bounds").where(F.col("topic") == topic))
+    stored = off.group_positions(read_table(spark, root, "consumer_offsets"), group, [topic])
+    messages = read_messages(spark, root, [ACCESS_TABLE], [topic], distinct=False, columns=["key", "value", "timestamp"])
+    stops = [stop_after_batches]
+
+    def catch_up() -> None:
+        own = positions.before(group).withColumnRenamed("stored", "own")
+        known = stored.join(own, off.PARTITION_KEY, "full").select(*off.PARTITION_KEY, F.coalesce("own", "stored").alias("stored"))
+        starts = bounds.join(known, off.PARTITION_KEY, "left").select(
+            *off.PARTITION_KEY, F.least(F.greatest(F.coalesce("stored", "earliest"), "earliest"), "latest").alias("start"), "latest"
+        )
+        first = positions.last() + 1
+
+        def load(planned: DataFrame, _: int) -> None:
+            ranges = planned.collect()  # one row per partition of the topic
+            if not ranges:
+                return
+            number = first + ranges[0]["step"]
+            if number in stops:
+                stops.clear()
+                raise Stopped(f"before batch {number}")
+            plan = spark.createDataFrame([row[1:] for row in ranges], BATCH_REPORT)
+            # The lowest and highest offset reach the scan; the ranges, one per partition, are broadcast.
+            span = messages.where(F.col("offset").between(min(r["from_offset"] for r in ranges), max(r["until_offset"] for r in ranges) - 1))
+            batch = span.join(F.broadcast(plan), off.PARTITION_KEY).where("offset >= from_offset AND offset < until_offset")
+            write_batch(distinct_messages(batch.select(*messages.columns)), f"{run}/messages", number)
+            write_batch(plan, f"{run}/batches", number)
+            positions.commit(plan.select(*off.PARTITION_KEY, F.col("until_offset").alias("offset")), group, number)
+
+        stream = range_stream(spark, starts, limit).writeStream.foreachBatch(load)
+        query = stream.option("checkpointLocation", new_run_dir(spark, "outage_catch_up")).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    _run_through(catch_up)
+    batches = read_batches(spark, f"{run}/batches", like=spark.createDataFrame([], BATCH_REPORT))
+    loaded = read_batches(spark, f"{run}/messages", like=messages.limit(0)).groupBy("batch_id", *off.PARTITION_KEY)
+    report = batches.join(loaded.agg(F.count("*").alias("messages")), ["batch_id", *off.PARTITION_KEY], "left")
+    return report.fillna(0, ["messages"]).select("batch_id", "partition", "from_offset", "until_offset", "messages")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -25,6 +25,14 @@ from logsluice.operators.offsets import newest_commits
 from logsluice.sources.tables import distinct_messages
 from logsluice.schemas import OFFSETS
 
+PROCESSED = "topic string, partition int, block long, offsets binary, group_id string, span long"
+#: Blocks of processed offsets that share a folder.
+BLOCKS_IN_SPAN = 16
+
+
+def _span(block: str) -> Column:
+    return F.floor(F.col(block) / BLOCKS_IN_SPAN)
+
 
 def drain(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int | None = None) -> StreamingQuery:
     """Run a streaming query until everything available now is processed.
@@ -80,6 +88,11 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.blocks_like = spark.createDataFrame([], PROCESSED)
+
+    def _processed(self, group: str) -> DataFrame:
+        blocks = read_batches(self.spark, f"{self.path}-processed", like=self.blocks_like)
+        return blocks.where(F.col("group_id") == group)
 
     def commit(self, batch: DataFrame, group: str, batch_id: int, metadata: str | None = None) -> None:
         """Store the until-offset of every partition present in ``batch``."""
@@ -95,24 +108,26 @@ class CommitLog:
         processed = batch.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("block")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets")
         )
-        write_batch(processed.withColumn("group_id", F.lit(group)), f"{self.path}-processed", batch_id)
+        processed = processed.withColumns({"group_id": F.lit(group), "span": _span("block")}).repartition("span")
+        write_batch(processed, f"{self.path}-processed", batch_id, ["span"])
         write_batch(rows, self.path, batch_id)
 
     def unprocessed(self, batch: DataFrame, group: str, batch_id: int) -> DataFrame:
         """The messages of ``batch`` that no earlier batch of the group has processed.
 
         Offsets may reach the stream in any order. Processed offsets are kept as
-        one bit each, in blocks of 32,768, and only the blocks within the
-        batch's own range are read.
+        one bit each, in blocks of 32,768. Blocks lie in folders by their number,
+        so only files near the batch's own offsets are opened, however many
+        batches there were.
         """
         block, bit = F.bitmap_bucket_number("offset"), F.bitmap_bit_position("offset")
         lowest, highest = batch.agg(F.min(block), F.max(block)).first()
-        try:
-            earlier = read_batches(self.spark, f"{self.path}-processed")
-        except AnalysisException:
+        if lowest is None:
             return batch
         earlier = (
-            earlier.where((F.col("batch_id") < batch_id) & (F.col("group_id") == group))
+            self._processed(group)
+            .where(F.col("batch_id") < batch_id)
+            .where(F.col("span").between(lowest // BLOCKS_IN_SPAN, highest // BLOCKS_IN_SPAN))
             .where(F.col("block").between(F.lit(lowest), F.lit(highest)))
             .groupBy("topic", "partition", "block")
             .agg(F.bitmap_or_agg("offsets").alias("offsets"))
@@ -143,9 +158,7 @@ class CommitLog:
 
     def processed(self, group: str) -> DataFrame:
         """(topic, partition, messages): how many messages of each partition the group has processed."""
-        like = self.spark.createDataFrame([], "topic string, partition int, block long, offsets binary, group_id string")
-        blocks = read_batches(self.spark, f"{self.path}-processed", like=like).where(F.col("group_id") == group)
-        return blocks.groupBy("topic", "partition").agg(F.sum(F.bitmap_count("offsets")).alias("messages"))
+        return self._processed(group).groupBy("topic", "partition").agg(F.sum(F.bitmap_count("offsets")).alias("messages"))
 
     def newest(self) -> DataFrame:
         """Newest commit per (group, topic, partition)."""

@@ -9,8 +9,11 @@ from logsluice.plans import (
     ingest_jobs,
     log_reports,
     offset_reports,
+    order_repair_jobs,
     restart_jobs,
+    restatement_jobs,
     store_tables,
+    term_index_jobs,
     topic_reports,
     wide_reads,
     word_counts,
@@ -18,8 +21,8 @@ from logsluice.plans import (
 from tests.oracle import assert_same
 
 MODULES = [
-    compaction_jobs, doc_collections, group_jobs, ingest_jobs, log_reports, offset_reports, restart_jobs, store_tables,
-    topic_reports, wide_reads, word_counts,
+    compaction_jobs, doc_collections, group_jobs, ingest_jobs, log_reports, offset_reports, order_repair_jobs,
+    restart_jobs, restatement_jobs, store_tables, term_index_jobs, topic_reports, wide_reads, word_counts,
 ]
 # The sliding window is too large to compare row by row here (test_words checks it against a brute
 # force); size quantiles are estimates, checked within their error bound in test_unfixed_results.
