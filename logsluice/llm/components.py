@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.llm.stored import stored
 
+#: Parts over which the rows of one key are spread.
+PARTS = 64
+
+
+def with_value_of_key(
+    rows: DataFrame, key: str, spread_by: str, combine: Callable[[Column | str], Column], value: Column | str, name: str
+) -> DataFrame:
+    """``rows`` with a column ``name``: ``combine`` (a sum or minimum) of ``value`` over all rows of the same ``key``.
+
+    The rows of a key are dealt over parts by ``spread_by``. Only one row per part
+    meets the others of its key, so a key with many rows fills no single task.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(PARTS)))
+    parts = dealt.groupBy(key, "_part").agg(combine(value).alias(name))
+    parts = parts.withColumn(name, combine(name).over(Window.partitionBy(key)))
+    return dealt.join(parts, [key, "_part"]).drop("_part")
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """Link every neighbour of a node to the lowest node around it."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return edges.join(lowest, "a").select("a", "b", F.least("a", "low").alias("low"))
+    found = with_value_of_key(edges, "a", "b", F.min, "b", "low")
+    return found.select("a", "b", F.least("a", "low").alias("low"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
