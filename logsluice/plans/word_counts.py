@@ -136,13 +136,14 @@ def sliding_word_count(
 ) -> DataFrame:
     """Word counts over the last ten minutes, every two seconds.
 
-    The stream keeps per-pane counts (one pane per slide) in checkpointed
-    state and upserts them after each batch; windows are then summed from panes
-    (see ``operators.words``), listing only windows where a word's count is
-    positive. By default every message counts, however late, and the state
-    keeps every pane. With ``state_retention`` (such as ``"1 day"``) the stream
-    runs under that watermark: panes and deduplication keys behind it are
-    evicted, and messages arriving later than it are dropped.
+    The stream's checkpointed state tells repeated deliveries apart, so each
+    message counts in one batch. A batch stores what it adds to each pane (one
+    pane per slide); windows are then summed from panes (see
+    ``operators.words``), listing only windows where a word's count is positive.
+    By default every message counts, however late, and the state keeps every
+    message key. With ``state_retention`` (such as ``"1 day"``) the stream runs
+    under that watermark: keys behind it are evicted, and messages arriving later
+    than it are dropped.
     """
     run = target or new_run_dir(spark, "sliding_word_count")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -151,14 +152,13 @@ def sliding_word_count(
         stream = stream.withWatermark("timestamp", state_retention).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     else:
         stream = stream.dropDuplicates(MESSAGE_KEY)
-    panes = W.pane_counts(W.words(stream), slide_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{run}/panes", batch_id)
+        write_batch(W.pane_counts(W.words(batch), slide_seconds), f"{run}/panes", batch_id)
 
-    drain(panes.writeStream.outputMode("update").foreachBatch(write), f"{run}/checkpoint/{WORD_GROUP}")
+    drain(stream.writeStream.foreachBatch(write), f"{run}/checkpoint/{WORD_GROUP}")
     like = W.pane_counts(W.words(_no_messages(spark)), slide_seconds)
-    stored = newest_per_key(read_batches(spark, f"{run}/panes", like=like), ["pane", "word"], ["batch_id"])
+    stored = read_batches(spark, f"{run}/panes", like=like)
     return W.sliding_from_panes(stored.select("pane", "word", "count"), window_seconds, slide_seconds)
 
 
