@@ -33,23 +33,32 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return found.select("a", "b", F.least("a", "low").alias("low"))
 
 
+def _both_ways(links: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+    """Two links (a, b) from each row, made in one pass."""
+    pairs = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (first, second)]
+    return links.select(F.inline(F.array(*pairs)))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node is linked to one lower node, which is linked to no lower one itself."""
+    below, above = (F.struct(F.col(c).alias("node"), F.lit(k).alias("links"), F.lit(1 - k).alias("named")) for c, k in (("a", 1), ("b", 0)))
+    nodes = edges.select(F.inline(F.array(below, above))).groupBy("node").agg(F.sum("links").alias("links"), F.max("named").alias("named"))
+    return nodes.filter("links + named > 1").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b) that is not the lowest of its component.
 
-    Alternates two steps until nothing changes: higher neighbours of a node move
-    to its lowest neighbour, then lower ones do. Every step is an aggregation and
-    a join whose result is written out, and the number of rounds grows with the
-    logarithm of the longest chain. No part of the graph is gathered in one place.
+    Alternates two steps until each node is linked to the lowest of its component
+    only: higher neighbours of a node move to its lowest neighbour, then lower ones
+    do. Every step is an aggregation and a join whose result is written out, and the
+    number of rounds grows with the logarithm of the longest chain. No part of the
+    graph is gathered in one place.
     """
     ordered = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = stored(ordered.distinct(), "links"), None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        higher = _lowest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    edges = stored(ordered.distinct(), "links")
+    while not _settled(edges):
+        higher = _lowest(_both_ways(edges, ("a", "b"), ("b", "a"))).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lower = _lowest(higher.distinct())
-        moved = lower.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(moved.union(lower.select("a", F.col("low").alias("b"))).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+        edges = stored(_both_ways(lower, ("a", "low"), ("b", "low")).filter("a <> b").distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
