@@ -46,7 +46,15 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", like: Dat
     """
     if like is None:
         return spark.read.format(fmt).load(path)
-    schema = T.StructType([*like.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return _read_if_there(spark, path, T.StructType([*like.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]), fmt)
+
+
+def read_folder(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The Parquet files of one folder, with the columns of ``like``; no rows if there is no such folder."""
+    return _read_if_there(spark, path, like.schema, "parquet")
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     try:
         return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException:

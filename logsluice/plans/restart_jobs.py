@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logsluice.config import new_run_dir
 from logsluice.operators import offsets as off
 from logsluice.operators.access_log import attach_batch_range, batch_ranges, log_documents, relay_lines, wide_rows
-from logsluice.operators.keyed import read_batches, write_batch
+from logsluice.operators.keyed import read_batches, read_folder, write_batch
 from logsluice.plans.common import ACCESS_TABLE, ACCESS_TOPICS
 from logsluice.plans.ingest_jobs import RELAY_GROUP, WIDE_GROUP, archive_rows
 from logsluice.schemas import ENVELOPE
@@ -51,7 +51,6 @@ GROUP BY s."topic", s."partition", s.start
 CATCH_UP_GROUP = "doc-ingest"
 #: 100 messages per second and partition, in batches of four seconds.
 CATCH_UP_LIMIT = 400
-BATCH_REPORT = "topic string, partition int, from_offset long, until_offset long"
 
 OUTAGE_CATCH_UP_SQL = """
 WITH b AS (
@@ -192,6 +191,18 @@ def access_log_relay_restart(
     return published.groupBy("source_topic", "source_partition", "source_offset", "key", "value").agg(F.count("*").alias("copies"))
 
 
+def _backlog(messages: DataFrame, starts: DataFrame, limit: int, first: int, path: str) -> None:
+    """Lay out the messages behind a group by the number of the batch that will load them, copies dropped.
+
+    One pass over the topic, so that a batch opens only its own folder, in whatever
+    order the topic is stored. A batch has at most ``limit`` messages of a partition.
+    """
+    number = F.floor((F.col("offset") - F.col("start")) / limit).cast("long") + first
+    behind = messages.join(F.broadcast(starts), off.PARTITION_KEY).where("offset >= start AND offset < latest")
+    numbered = behind.select(*messages.columns, number.alias("number")).repartition("number")
+    distinct_messages(numbered).write.partitionBy("number").parquet(path)
+
+
 def outage_catch_up(
     spark: SparkSession,
     root: str,
@@ -215,12 +226,18 @@ def outage_catch_up(
     messages = read_messages(spark, root, [ACCESS_TABLE], [topic], distinct=False, columns=["key", "value", "timestamp"])
     stops = [stop_after_batches]
 
-    def catch_up() -> None:
+    def starts() -> DataFrame:
         own = positions.before(group).withColumnRenamed("stored", "own")
         known = stored.join(own, off.PARTITION_KEY, "full").select(*off.PARTITION_KEY, F.coalesce("own", "stored").alias("stored"))
-        starts = bounds.join(known, off.PARTITION_KEY, "left").select(
+        return bounds.join(known, off.PARTITION_KEY, "left").select(
             *off.PARTITION_KEY, F.least(F.greatest(F.coalesce("stored", "earliest"), "earliest"), "latest").alias("start"), "latest"
         )
+
+    # Batches end where their commits say, so a start after a stop finds the same batches here.
+    backlog = f"{new_run_dir(spark, 'outage_catch_up')}/backlog"
+    _backlog(messages, starts(), limit, positions.last() + 1, backlog)
+
+    def catch_up() -> None:
         first = positions.last() + 1
 
         def load(planned: DataFrame, _: int) -> None:
@@ -231,15 +248,10 @@ def outage_catch_up(
             if number in stops:
                 stops.clear()
                 raise Stopped(f"before batch {number}")
-            plan = spark.createDataFrame([row[1:] for row in ranges], BATCH_REPORT)
-            # The lowest and highest offset reach the scan; the ranges, one per partition, are broadcast.
-            span = messages.where(F.col("offset").between(min(r["from_offset"] for r in ranges), max(r["until_offset"] for r in ranges) - 1))
-            batch = span.join(F.broadcast(plan), off.PARTITION_KEY).where("offset >= from_offset AND offset < until_offset")
-            write_batch(distinct_messages(batch.select(*messages.columns)), f"{run}/messages", number)
-            write_batch(plan, f"{run}/batches", number)
-            positions.commit(plan.select(*off.PARTITION_KEY, F.col("until_offset").alias("offset")), group, number)
-
-        stream = range_stream(spark, starts, limit).writeStream.foreachBatch(load)
+            write_batch(read_folder(spark, f"{backlog}/number={number}", messages), f"{run}/messages", number)
+            positions.commit_ranges([row[1:] for row in ranges], group, number)
+
+        stream = range_stream(spark, starts(), limit).writeStream.foreachBatch(load)
         query = stream.option("checkpointLocation", new_run_dir(spark, "outage_catch_up")).start()
         try:
             query.processAllAvailable()
@@ -247,7 +259,6 @@ def outage_catch_up(
             query.stop()
 
     _run_through(catch_up)
-    batches = read_batches(spark, f"{run}/batches", like=spark.createDataFrame([], BATCH_REPORT))
     loaded = read_batches(spark, f"{run}/messages", like=messages.limit(0)).groupBy("batch_id", *off.PARTITION_KEY)
-    report = batches.join(loaded.agg(F.count("*").alias("messages")), ["batch_id", *off.PARTITION_KEY], "left")
+    report = positions.ranges(group).join(loaded.agg(F.count("*").alias("messages")), ["batch_id", *off.PARTITION_KEY], "left")
     return report.fillna(0, ["messages"]).select("batch_id", "partition", "from_offset", "until_offset", "messages")

@@ -29,6 +29,25 @@ def test_a_catch_up_holds_its_limit_and_ends_where_the_bounds_do(spark, odd):
     assert sorted(restart_jobs.outage_catch_up(spark, odd, target=target).collect()) == sorted(rows)
 
 
+def test_a_catch_up_reads_the_topic_once_however_many_batches_it_takes(spark, odd, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    read = restart_jobs.read_messages
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counted(*args, **options):
+        messages = read(*args, **options)
+        return messages.mapInArrow(count, messages.schema)
+
+    monkeypatch.setattr(restart_jobs, "read_messages", counted)
+    rows = restart_jobs.outage_catch_up(spark, odd, limit=500).collect()
+    assert max(r["batch_id"] for r in rows) > 2
+    assert seen.value == read(spark, odd, ["access_messages"], ["weblog"], distinct=False).count()
+
+
 def test_a_repeated_day_restates_nothing(spark, odd):
     target = new_run_dir(spark, "test")
     first = sorted(restatement_jobs.house_traffic_restatement(spark, odd, target=target).collect(), key=str)
