@@ -14,7 +14,7 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from hashlib import blake2b
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX = "0123456789abcdef"
+#: Texts that a task holds as Python strings at once.
+PORTION = 500
 
 
 def permute(digits: list[int], radix: int, key: bytes, tweak: str) -> list[int]:
@@ -192,13 +194,22 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
     return ("".join(parts) + text[done:], count) if count else (text, 0)
 
 
+def replace_all(texts: pa.Array, key: bytes) -> pa.Array:
+    """Structs (text, n_replaced) for an array of texts, worked through in portions to save memory."""
+    portions = []
+    for begin in range(0, max(len(texts), 1), PORTION):
+        rows = [replace_values(t, key) if t else (t, 0) for t in texts.slice(begin, PORTION).to_pylist()]
+        columns = [pa.array([row[0] for row in rows], texts.type), pa.array([row[1] for row in rows], pa.int32())]
+        portions.append(pa.StructArray.from_arrays(columns, ["text", "n_replaced"]))
+    return pa.concat_arrays(portions)
+
+
 def pseudonymised(text: Column, key: bytes) -> Column:
     """A struct (text, n_replaced) for a text column."""
 
-    @F.pandas_udf("text string, n_replaced int")
-    def replaced(texts: pd.Series) -> pd.DataFrame:
-        rows = [replace_values(t, key) if t else (t, 0) for t in texts]
-        return pd.DataFrame(rows, columns=["text", "n_replaced"])
+    @F.arrow_udf("text string, n_replaced int")
+    def replaced(texts: pa.Array) -> pa.Array:
+        return replace_all(texts, key)
 
     return replaced(text)
 
