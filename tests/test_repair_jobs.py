@@ -4,7 +4,7 @@ import datetime as dt
 
 from logsluice.config import new_run_dir
 from logsluice.plans import file_load_jobs, offset_reports, order_repair_jobs, restart_jobs, restatement_jobs, term_index_jobs
-from logsluice.schemas import DOC_REQUESTS, ENVELOPE
+from logsluice.schemas import DOC_REQUESTS, ENVELOPE, OFFSETS
 from logsluice.streaming.positions import GroupPositions
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -29,7 +29,13 @@ def test_a_catch_up_holds_its_limit_and_ends_where_the_bounds_do(spark, odd):
     assert sorted(restart_jobs.outage_catch_up(spark, odd, target=target).collect()) == sorted(rows)
 
 
-def test_a_catch_up_reads_the_topic_once_however_many_batches_it_takes(spark, odd, monkeypatch):
+def test_a_catch_up_reads_the_topic_once_however_many_batches_it_takes(spark, monkeypatch):
+    root = new_run_dir(spark, "test")
+    lot = [message(offset, LINE) for offset in (9, 1, 7, 0, 1)]
+    spark.createDataFrame(lot, ENVELOPE).write.parquet(f"{root}/access_messages.parquet")
+    bounds = spark.createDataFrame([("weblog", 0, 0, 10, T0)], "topic string, partition int, earliest long, latest long, captured_at timestamp")
+    bounds.write.parquet(f"{root}/topic_bounds.parquet")
+    spark.createDataFrame([], OFFSETS).write.parquet(f"{root}/consumer_offsets.parquet")
     seen = spark.sparkContext.accumulator(0)
     read = restart_jobs.read_messages
 
@@ -43,9 +49,9 @@ def test_a_catch_up_reads_the_topic_once_however_many_batches_it_takes(spark, od
         return messages.mapInArrow(count, messages.schema)
 
     monkeypatch.setattr(restart_jobs, "read_messages", counted)
-    rows = restart_jobs.outage_catch_up(spark, odd, limit=500).collect()
-    assert max(r["batch_id"] for r in rows) > 2
-    assert seen.value == read(spark, odd, ["access_messages"], ["weblog"], distinct=False).count()
+    rows = restart_jobs.outage_catch_up(spark, root, limit=3).collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, 0, 3, 2), (1, 0, 3, 6, 0), (2, 0, 6, 9, 1), (3, 0, 9, 10, 1)]
+    assert seen.value == len(lot)
 
 
 def test_a_repeated_day_restates_nothing(spark, odd):
